@@ -62,9 +62,21 @@ def split_records(lines: DataFrame) -> DataFrame:
     )
 
 
+# Decoded column expressions, built once per process: building the nested expression trees
+# costs thousands of calls into the JVM, while an unresolved Column can be reused freely.
+_DECODED: dict[str, Column] = {}
+
+
+def decoded(name: str) -> Column:
+    """The decoded article column ``name`` over a frame prepared by ``with_fields``."""
+    if name not in _DECODED:
+        _DECODED[name] = decode_field(name, field(FEED_COLUMNS.index(name)))
+    return _DECODED[name]
+
+
 def article_columns(names: Sequence[str] = FEED_COLUMNS) -> list[Column]:
     """Decoded article columns over a frame prepared by ``with_fields``."""
-    return [decode_field(n, field(FEED_COLUMNS.index(n))) for n in names]
+    return [decoded(n) for n in names]
 
 
 def decode_feed(lines: DataFrame, keep: Sequence[str] = ("file_name",)) -> DataFrame:
@@ -88,8 +100,8 @@ def count_items(lines: DataFrame) -> DataFrame:
     Field-5 items have no offset, so their CharOffset is NULL. Empty fields and corrupt
     lines give no rows.
     """
-    v1 = decode_field("V1Counts", field(5))
-    v21 = decode_field("V21Counts", field(6))
+    v1 = decoded("V1Counts")
+    v21 = decoded("V21Counts")
     v1_with_offset = F.transform(v1, lambda c: c.withField("CharOffset", F.lit(None).cast("int")))
     lists = F.array(
         F.struct(F.lit(5).alias("field"), field(5).alias("raw"), v1_with_offset.alias("items")),

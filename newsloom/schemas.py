@@ -7,8 +7,6 @@ All fields are nullable.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
-
 # Column names of the 27 tab-separated feed fields, in feed order.
 FEED_COLUMNS = [
     "GkgRecordId",
@@ -92,11 +90,12 @@ ARTICLE_DDL = {
     ),
 }
 
-ARTICLE_SCHEMA = StructType.fromDDL(", ".join(f"{c} {ARTICLE_DDL[c]}" for c in FEED_COLUMNS))
+# DDL of the whole article table, usable wherever Spark takes a schema string.
+ARTICLE_SCHEMA = ", ".join(f"{c} {ARTICLE_DDL[c]}" for c in FEED_COLUMNS)
 
 # Lake rows: the article columns plus the base name of the feed file they came from.
 # The partition columns version/year/month/day live in the folder names.
-LAKE_DDL = ", ".join(f"{c} {ARTICLE_DDL[c]}" for c in FEED_COLUMNS) + ", source_file string"
+LAKE_DDL = ARTICLE_SCHEMA + ", source_file string"
 
 INVENTORY_DDL = (
     "file_name string, gkg_record_id string, gkg_timestamp timestamp, translingual boolean, "
@@ -120,7 +119,7 @@ LEDGER_DDL = (
     "total_rows bigint"
 )
 
-LEDGER_SCHEMA = StructType.fromDDL(LEDGER_DDL)
+LEDGER_SCHEMA = LEDGER_DDL
 
 URL_DDL = "numeric_date_time bigint, url_suffix string, gkg_url string"
 

@@ -20,8 +20,13 @@ from pyspark.sql import functions as F
 LISTS = ("v1", "v2")
 MEDIA_FIELDS = ("share", "related", "social_image", "social_video")
 
-_NUMBER = F.col("GkgRecordId.NumberInBatch").alias("NumberInBatch")
-_POLARITY = F.col("V15Tone.Polarity")
+
+def _number() -> Column:
+    return F.col("GkgRecordId.NumberInBatch").alias("NumberInBatch")
+
+
+def _polarity() -> Column:
+    return F.col("V15Tone.Polarity")
 
 
 def _check_list(which: str) -> None:
@@ -32,7 +37,7 @@ def _check_list(which: str) -> None:
 def _by_polarity(df: DataFrame, matches: Column, *cols: Column | str) -> DataFrame:
     return (
         df.where(matches)
-        .select(_NUMBER, "V2DocId", *cols, _POLARITY.alias("_polarity"))
+        .select(_number(), "V2DocId", *cols, _polarity().alias("_polarity"))
         .orderBy(F.col("_polarity").desc_nulls_last())
         .drop("_polarity")
     )
@@ -52,7 +57,7 @@ def project_nested(articles: DataFrame) -> DataFrame:
 def filter_present(articles: DataFrame) -> DataFrame:
     """Articles with a quotation list, showing the quotation texts."""
     return articles.where(F.col("V21Quotations").isNotNull()).select(
-        _NUMBER, "V2DocId", F.col("V21Quotations.Quote").alias("Quote")
+        _number(), "V2DocId", F.col("V21Quotations.Quote").alias("Quote")
     )
 
 
@@ -96,7 +101,7 @@ def search_persons(articles: DataFrame, names: Iterable[str], which: str = "v1")
     wanted = F.array(*[F.lit(n) for n in names])
     leaf = F.col("V1Persons.V1Person") if which == "v1" else F.col("V2Persons.V1Person")
     return articles.where(F.arrays_overlap(leaf, wanted)).select(
-        _NUMBER, "V2DocId", "V1Persons", "V2Persons"
+        _number(), "V2DocId", "V1Persons", "V2Persons"
     )
 
 
@@ -119,7 +124,7 @@ def count_rows(articles: DataFrame, keep: Iterable[Column | str]) -> DataFrame:
 def search_counts(articles: DataFrame, place: str) -> DataFrame:
     """Every count item (fields 5 and 6) of articles with a field-5 count at the place."""
     matches = articles.where(F.array_contains(F.col("V1Counts.FullName"), place))
-    return count_rows(matches, [_NUMBER, "V2DocId"])
+    return count_rows(matches, [_number(), "V2DocId"])
 
 
 def search_themes(articles: DataFrame, theme: str, which: str = "v1") -> DataFrame:
@@ -127,7 +132,7 @@ def search_themes(articles: DataFrame, theme: str, which: str = "v1") -> DataFra
     _check_list(which)
     leaf = F.col("V1Themes.V1Theme") if which == "v1" else F.col("V2EnhancedThemes.V2Theme")
     return articles.where(F.array_contains(leaf, theme)).select(
-        _NUMBER, "V2DocId", "V1Themes", "V2EnhancedThemes"
+        _number(), "V2DocId", "V1Themes", "V2EnhancedThemes"
     )
 
 
@@ -136,14 +141,14 @@ def search_orgs(articles: DataFrame, org: str, which: str = "v1") -> DataFrame:
     _check_list(which)
     leaf = F.col("V1Orgs.V1Org") if which == "v1" else F.col("V2Orgs.V1Org")
     return articles.where(F.array_contains(leaf, org)).select(
-        _NUMBER, "V2DocId", "V1Orgs", "V2Orgs"
+        _number(), "V2DocId", "V1Orgs", "V2Orgs"
     )
 
 
 def search_locations(articles: DataFrame, place: str) -> DataFrame:
     """Articles mentioning a place (V2 location list)."""
     return articles.where(F.array_contains(F.col("V2Locations.FullName"), place)).select(
-        _NUMBER, "V2DocId", "V1Locations", "V2Locations"
+        _number(), "V2DocId", "V1Locations", "V2Locations"
     )
 
 
@@ -204,11 +209,11 @@ def search_amount_objects(articles: DataFrame, obj: str) -> DataFrame:
     return (
         articles.where(F.array_contains(F.col("V21Amounts.Object"), obj))
         .select(
-            _NUMBER,
+            _number(),
             "V2DocId",
             F.explode(F.col("V21Amounts.Object")).alias("col"),
             F.col("V21Amounts.Amount").alias("Amount"),
-            _POLARITY.alias("_polarity"),
+            _polarity().alias("_polarity"),
         )
         .orderBy(F.col("_polarity").desc_nulls_last())
         .drop("_polarity")
@@ -218,7 +223,7 @@ def search_amount_objects(articles: DataFrame, obj: str) -> DataFrame:
 def search_translated(articles: DataFrame) -> DataFrame:
     """Translated articles with their source language and translation engine."""
     return articles.where(F.col("V21TransInfo.Srclc").isNotNull()).select(
-        _NUMBER,
+        _number(),
         "V2DocId",
         "V21TransInfo",
         F.col("V21TransInfo.Srclc").alias("Srclc"),
@@ -229,5 +234,5 @@ def search_translated(articles: DataFrame) -> DataFrame:
 def search_author(articles: DataFrame, author: str) -> DataFrame:
     """Articles whose whole author string equals the value."""
     return articles.where(F.col("V2ExtrasXML.Author") == F.lit(author)).select(
-        _NUMBER, "V2DocId", "V2ExtrasXML"
+        _number(), "V2DocId", "V2ExtrasXML"
     )

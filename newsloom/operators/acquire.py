@@ -228,3 +228,19 @@ def expand_archives(archives: DataFrame, target: str) -> DataFrame:
     return archives.select("path").repartition(n, "path").mapInPandas(
         _expand_partition(target), EXPAND_SCHEMA
     )
+
+
+# DuckDB SQL over ``feed_manifests`` and ``landed_files``: feed archives not yet landed.
+NEW_URLS_SQL = """
+WITH urls AS (
+  SELECT DISTINCT string_split(value, ' ')[3] AS gkg_url
+  FROM feed_manifests
+  WHERE list_name IN ('masterfilelist.txt', 'masterfilelist-translation.txt')
+    AND ends_with(string_split(value, ' ')[3], '.gkg.csv.zip'))
+SELECT CAST(substr(regexp_extract(gkg_url, '[^/]*$'), 1, 14) AS BIGINT) AS numeric_date_time,
+       substr(regexp_extract(gkg_url, '[^/]*$'), 15) AS url_suffix,
+       gkg_url
+FROM urls
+WHERE regexp_replace(regexp_extract(gkg_url, '[^/]*$'), '\\.zip$', '')
+      NOT IN (SELECT regexp_extract(path, '[^/]*$') FROM landed_files)
+"""

@@ -121,3 +121,11 @@ def corrupt_lines(lines: DataFrame) -> DataFrame:
     return lines.select("file_name", "value", count.alias("field_count")).where(
         F.col("field_count") != FIELD_COUNT
     )
+
+
+# DuckDB SQL over ``feed_lines``: lines that do not split into the 27 feed fields.
+CORRUPT_LINES_SQL = """
+SELECT file_name, value, len(string_split(value, chr(9))) AS field_count
+FROM feed_lines
+WHERE len(string_split(value, chr(9))) <> 27
+"""

@@ -132,3 +132,25 @@ def run_totals(new_urls: DataFrame, feed_files: DataFrame, ledger: DataFrame, co
         one = df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(key).alias("k"), "n")
         counted = one if counted is None else counted.unionByName(one)
     return counted.agg(*[F.max(F.when(F.col("k") == key, F.col("n"))).alias(key) for key, _ in parts])
+
+
+# DuckDB SQL over the ledger table ``load_ledger``: the deduplicated ledger.
+DEDUPED_LEDGER_SQL = """
+SELECT gkg_record_id, translingual, file_name, gkg_timestamp, local_download_time,
+       etl_timestamp, csv_size_mb, total_rows
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY file_name, gkg_timestamp ORDER BY etl_timestamp DESC, total_rows DESC) AS rn
+  FROM load_ledger)
+WHERE rn = 1
+"""
+
+# DuckDB SQL over ``landed_files`` and ``load_ledger``: feed files the ledger lacks.
+PENDING_FILES_SQL = """
+SELECT path, regexp_extract(path, '[^/]*$') AS file_name,
+       try_strptime(substr(regexp_extract(path, '[^/]*$'), 1, 14), '%Y%m%d%H%M%S') AS gkg_timestamp,
+       ends_with(path, '.translation.gkg.csv') AS translingual
+FROM landed_files
+WHERE ends_with(path, '.gkg.csv')
+  AND regexp_extract(path, '[^/]*$') NOT IN (SELECT file_name FROM load_ledger)
+"""

@@ -48,3 +48,16 @@ def file_inventory(listing: DataFrame) -> DataFrame:
         megabytes(F.col("length")).alias("csv_size_mb"),
         F.date_trunc("second", F.col("modification_time")).alias("local_download_time"),
     )
+
+
+# DuckDB SQL over ``landed_files``: the inventory of landed feed files.
+FILE_INVENTORY_SQL = """
+SELECT regexp_extract(path, '[^/]*$') AS file_name,
+       substr(regexp_extract(path, '[^/]*$'), 1, 14) AS gkg_record_id,
+       try_strptime(substr(regexp_extract(path, '[^/]*$'), 1, 14), '%Y%m%d%H%M%S') AS gkg_timestamp,
+       ends_with(path, '.translation.gkg.csv') AS translingual,
+       CAST(CAST(length AS DECIMAL(38, 6)) / 1000000 AS DECIMAL(18, 6)) AS csv_size_mb,
+       date_trunc('second', timezone('UTC', modification_time)) AS local_download_time
+FROM landed_files
+WHERE ends_with(regexp_extract(path, '[^/]*$'), '.gkg.csv')
+"""

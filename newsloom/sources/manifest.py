@@ -79,3 +79,27 @@ def describe_urls(manifests: DataFrame) -> DataFrame:
     """The URL table of all feed archives of the master lists, one row per URL."""
     urls = feed_archive_urls(manifests).select("gkg_url").distinct()
     return describe(urls).select("numeric_date_time", "url_suffix", "gkg_url")
+
+
+# DuckDB SQL over ``feed_manifests``: feed archive lines of every list, with their URL.
+FEED_URL_LINES_SQL = """
+SELECT list_name, string_split(value, ' ')[3] AS gkg_url
+FROM feed_manifests
+WHERE ends_with(value, '.gkg.csv.zip')
+"""
+
+# DuckDB SQL over ``feed_manifests``: the URL table of the master lists.
+URL_TABLE_SQL = """
+WITH urls AS (
+  SELECT DISTINCT string_split(value, ' ')[3] AS gkg_url
+  FROM feed_manifests
+  WHERE list_name IN ('masterfilelist.txt', 'masterfilelist-translation.txt')
+    AND ends_with(string_split(value, ' ')[3], '.gkg.csv.zip'))
+SELECT CASE WHEN regexp_matches(regexp_extract(gkg_url, '[^/]*$'), '^[0-9]{14}')
+            THEN CAST(substr(regexp_extract(gkg_url, '[^/]*$'), 1, 14) AS BIGINT) END AS numeric_date_time,
+       CASE WHEN regexp_matches(regexp_extract(gkg_url, '[^/]*$'), '^[0-9]{14}')
+            THEN substr(regexp_extract(gkg_url, '[^/]*$'), 15)
+            ELSE regexp_extract(gkg_url, '[^/]*$') END AS url_suffix,
+       gkg_url
+FROM urls
+"""

@@ -38,9 +38,15 @@ def rows_per_file(articles: DataFrame, run_time: dt.datetime) -> DataFrame:
 
 
 def gcam_max_score(articles: DataFrame) -> DataFrame:
-    """Highest score of each content dimension over all articles, highest first."""
+    """Highest score of each content dimension over all articles, highest first.
+
+    The outer generator keeps Catalyst from inferring a ``size(V2GCAM) > 0`` filter and
+    pushing it, with the whole dimension decoder, below the scan's exchange; the NULL rows
+    it adds for articles without scores are dropped right after.
+    """
     return (
-        articles.select(F.inline("V2GCAM"))
+        articles.select(F.inline_outer("V2GCAM"))
+        .where(F.col("DictionaryDimId").isNotNull())
         .groupBy("DictionaryDimId")
         .agg(F.max("Score").alias("highest_score"))
         .orderBy(F.col("highest_score").desc_nulls_last(), "DictionaryDimId")
@@ -87,12 +93,12 @@ def theme_daily_counts(articles: DataFrame, file_column: str = "file_name") -> D
     )
     name = F.col(file_column)
     return (
-        articles.where(F.col("V2EnhancedThemes").isNotNull())
-        .select(
-            F.explode(themes).alias("theme"),
+        articles.select(
+            F.explode_outer(themes).alias("theme"),
             stream_of(name).alias("stream"),
             day_of(name).alias("day"),
         )
+        .where(F.col("theme").isNotNull())
         .groupBy("theme", "stream", "day")
         .agg(F.count(F.lit(1)).alias("articles"))
     )

@@ -98,7 +98,9 @@ def count_items(lines: DataFrame) -> DataFrame:
     """One row per event-count item of fields 5 and 6, with its 1-based position.
 
     Field-5 items have no offset, so their CharOffset is NULL. Empty fields and corrupt
-    lines give no rows.
+    lines give no rows. The outer generator followed by a filter keeps Catalyst from
+    pushing an inferred ``size(items) > 0`` filter, and with it a second decode, below
+    the scan.
     """
     v1 = decoded("V1Counts")
     v21 = decoded("V21Counts")
@@ -110,7 +112,8 @@ def count_items(lines: DataFrame) -> DataFrame:
     return (
         with_fields(lines)
         .select("file_name", F.inline(lists))
-        .select("file_name", "field", "raw", F.posexplode("items").alias("pos", "c"))
+        .select("file_name", "field", "raw", F.posexplode_outer("items").alias("pos", "c"))
+        .where(F.col("pos").isNotNull())
         .select("file_name", "field", "raw", (F.col("pos") + 1).alias("item"), "c.*")
     )
 

@@ -409,8 +409,12 @@ def append_ledger(spark: SparkSession, folder: str, run_time: dt.datetime = DEFA
 
 
 def compact_ledger(spark: SparkSession, folder: str, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """The ledger after this run, one row per file and stamp, written as a new version."""
     run, _ = _ingest(spark, folder, run_time)
-    return ledger_source.read_ledger(spark, f"{run}/ledger")
+    root = f"{run}/ledger"
+    if ledger_source.current_version(spark, root) is None:
+        ledger_source.write_ledger_version(tables.load_ledger(spark, folder), root)
+    return ingest.compact_ledger(spark, root)
 
 
 def refresh_lake(

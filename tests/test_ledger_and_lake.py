@@ -192,3 +192,16 @@ def test_size_output_laws(spark, data_dir, tmp_path):
                 assert r["files"] <= 5 + r["rows"] // 30000
             else:
                 assert r["files"] <= len(batches[(r["stream"], r["day"])])
+
+
+def test_compact_append_and_merge_agree(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.1")
+    merged = jobs.merge_ledgers(spark, folder)
+    appended = jobs.append_ledger(spark, folder)
+    compacted = jobs.compact_ledger(spark, folder)
+    old = tables.load_ledger(spark, folder).count()
+    assert merged.count() == appended.count() > old
+    key = ["file_name", "gkg_timestamp"]
+    want = sorted(tuple(r) for r in ledger.dedupe_ledger(merged).collect())
+    assert sorted(tuple(r) for r in compacted.collect()) == want
+    assert compacted.count() == compacted.select(*key).distinct().count()

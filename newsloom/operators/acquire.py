@@ -137,14 +137,19 @@ EXPAND_SCHEMA = "archive string, path string, status string, bytes bigint"
 Opener = Callable[[str], io.BufferedIOBase]
 
 
-def _default_opener(url: str):
-    from urllib.request import urlopen
-
-    return urlopen(url, timeout=60)
-
-
-def _fetch_partition(target: str, opener: Opener, chunk: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _fetch_partition(
+    target: str, opener: Opener | None, chunk: int
+) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    # The task function is a closure over the standard library and pandas only, so it
+    # ships to executors by value even where this package is not installed.
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if opener is None:
+            from urllib.request import urlopen
+
+            def fetch(url):
+                return urlopen(url, timeout=60)
+        else:
+            fetch = opener
         for batch in batches:
             rows = []
             for url in batch["gkg_url"]:
@@ -154,7 +159,7 @@ def _fetch_partition(target: str, opener: Opener, chunk: int) -> Callable[[Itera
                 partial = f"{final}.{uuid.uuid4().hex}.part"
                 try:
                     size = 0
-                    with opener(url) as source, open(partial, "wb") as sink:
+                    with fetch(url) as source, open(partial, "wb") as sink:
                         while True:
                             block = source.read(chunk)
                             if not block:
@@ -185,7 +190,7 @@ def fetch_archives(
     """
     n = tasks or urls.sparkSession.sparkContext.defaultParallelism
     return urls.select("gkg_url").repartition(n, "gkg_url").mapInPandas(
-        _fetch_partition(target, opener or _default_opener, chunk), FETCH_SCHEMA
+        _fetch_partition(target, opener, chunk), FETCH_SCHEMA
     )
 
 

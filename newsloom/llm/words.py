@@ -39,6 +39,11 @@ def _powers_of(base: int, n: int) -> np.ndarray:
     return have
 
 
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of ``n`` positions in a running sum, and their inverses."""
+    return _powers_of(_BASE, n)[:n], _powers_of(_BASE_INVERSE, n)
+
+
 def mixed(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit value."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -103,8 +108,9 @@ def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Wo
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of byte spans, from one running sum over the bytes."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _powers_of(_BASE, len(data))[: len(data)], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * _powers_of(_BASE_INVERSE, len(data))[starts])
+    weights, inverse = powers(len(data))
+    np.cumsum(_BYTE_VALUES[data] * weights, out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * inverse[starts])
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:

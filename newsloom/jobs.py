@@ -13,7 +13,6 @@ decoded, and decoding is pruned to the columns the search returns.
 from __future__ import annotations
 
 import datetime as dt
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +24,8 @@ from newsloom.plans import ingest, lake
 from newsloom.sources import codebook, inventory, manifest, tables
 from newsloom.sources import lake as lake_source
 from newsloom.sources import ledger as ledger_source
-from newsloom.sources.storage import new_run_folder
+from newsloom.sources.feed import FEED_GLOB, scan_feed
+from newsloom.sources.storage import make_folder, new_run_folder
 
 # Clock used when a job that stamps its output is given no run time.
 DEFAULT_RUN_TIME = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
@@ -290,7 +290,7 @@ def latest_downloads(spark: SparkSession, folder: str) -> DataFrame:
 def fetch_archives(spark: SparkSession, folder: str, target: str | None = None, opener=None) -> DataFrame:
     """Fetch the archives of every published feed URL not yet landed; one status row each."""
     target = target or new_run_folder(spark, "archives")
-    os.makedirs(target, exist_ok=True)
+    make_folder(spark, target)
     return acquire.fetch_archives(new_urls(spark, folder), target, opener)
 
 
@@ -304,24 +304,28 @@ def acquire_feed_files(
 ) -> DataFrame:
     """Plan, fetch and unpack new feed archives, then snapshot the landing inventory.
 
-    Returns the download plan: the feed archive URLs in range that have not landed.
+    Returns the download plan: the feed archive URLs in range that have not landed. The
+    numbers of new URLs and of landed feed files are written beside the snapshot.
     """
     landing = landing or new_run_folder(spark, "landing")
-    os.makedirs(landing, exist_ok=True)
+    make_folder(spark, landing)
     manifests = tables.feed_manifests(spark, folder)
-    listing = tables.landed_files(spark, folder)
-    plan = acquire.new_urls(manifests, listing)
+    known = tables.landed_files(spark, folder)
+    plan = acquire.new_urls(manifests, known.unionByName(inventory.list_landing(spark, landing, FEED_GLOB)))
     stamp = parse_stamp(F.col("numeric_date_time").cast("string"))
     if start is not None:
         plan = plan.where(stamp >= utc_day(start))
     if end is not None:
         plan = plan.where(stamp <= utc_time(dt.datetime(end.year, end.month, end.day) - acquire.SLOT))
-    plan_path = f"{landing}/_plan"
+    plan_path = f"{new_run_folder(spark, 'plan')}/urls"
     plan.write.parquet(plan_path)
     plan = spark.read.parquet(plan_path)
     fetched = acquire.fetch_archives(plan, landing, opener).where(F.col("status") == "ok")
     acquire.expand_archives(fetched, landing).count()
+    listing = known.unionByName(inventory.list_landing(spark, landing, FEED_GLOB))
     ingest.write_inventory(spark, listing, f"{landing}/_inventory")
+    counts = [("new_urls", plan.count()), ("landed_files", inventory.feed_files(listing).count())]
+    spark.createDataFrame(counts, "name string, files long").coalesce(1).write.mode("overwrite").parquet(f"{landing}/_counts")
     return plan
 
 
@@ -367,53 +371,52 @@ def run_totals(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _ingest(spark: SparkSession, folder: str, run_time: dt.datetime, period: str = "daily"):
+def ingest_incremental(
+    spark: SparkSession,
+    folder: str,
+    run_time: dt.datetime = DEFAULT_RUN_TIME,
+    period: str = "daily",
+    lake_root: str | None = None,
+    ledger_root: str | None = None,
+) -> DataFrame:
+    """Load the pending files into the lake and ledger given, or into new ones."""
     run = new_run_folder(spark, "ingest")
-    rows = ingest.ingest_incremental(
+    return ingest.ingest_incremental(
         spark,
         lines(spark, folder),
         tables.landed_files(spark, folder),
-        f"{run}/lake",
-        f"{run}/ledger",
+        lake_root or f"{run}/lake",
+        ledger_root or f"{run}/ledger",
         run_time,
         period=period,
         seed_ledger=tables.load_ledger(spark, folder),
-        work=f"{run}/work",
     )
-    return run, rows
 
 
-def ingest_incremental(spark: SparkSession, folder: str, run_time: dt.datetime = DEFAULT_RUN_TIME, period: str = "daily") -> DataFrame:
-    return _ingest(spark, folder, run_time, period)[1]
+def _run_rows(spark: SparkSession, folder: str, run_time: dt.datetime) -> DataFrame:
+    """The ledger rows that a load would add, counted from the pending files' lines."""
+    feed = inventory.feed_files(tables.landed_files(spark, folder))
+    pending = ledger.pending_files(feed, tables.load_ledger(spark, folder))
+    articles = decode.decode_feed(ingest.lines_of(lines(spark, folder), pending), keep=())
+    return ingest.new_ledger_rows(inventory.file_inventory(pending), articles, run_time)
 
 
 def merge_ledgers(spark: SparkSession, folder: str, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
-    _, rows = _ingest(spark, folder, run_time)
-    return ledger.merge_ledgers(tables.load_ledger(spark, folder), rows)
+    return ledger.merge_ledgers(tables.load_ledger(spark, folder), _run_rows(spark, folder, run_time))
 
 
-def append_ledger(spark: SparkSession, folder: str, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+def append_ledger(
+    spark: SparkSession, folder: str, run_time: dt.datetime = DEFAULT_RUN_TIME, root: str | None = None
+) -> DataFrame:
     """The ledger after this run's append, before compaction."""
-    run = new_run_folder(spark, "append")
-    rows = ingest.ingest_incremental(
-        spark,
-        lines(spark, folder),
-        tables.landed_files(spark, folder),
-        f"{run}/lake",
-        f"{run}/scratch-ledger",
-        run_time,
-        seed_ledger=tables.load_ledger(spark, folder),
-        work=f"{run}/work",
-    )
-    return ingest.append_ledger(spark, f"{run}/ledger", rows, seed=tables.load_ledger(spark, folder))
+    root = root or f"{new_run_folder(spark, 'append')}/ledger"
+    return ingest.append_ledger(spark, root, _run_rows(spark, folder, run_time), seed=tables.load_ledger(spark, folder))
 
 
 def compact_ledger(spark: SparkSession, folder: str, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """The ledger after this run, one row per file and stamp, written as a new version."""
-    run, _ = _ingest(spark, folder, run_time)
-    root = f"{run}/ledger"
-    if ledger_source.current_version(spark, root) is None:
-        ledger_source.write_ledger_version(tables.load_ledger(spark, folder), root)
+    root = f"{new_run_folder(spark, 'compact')}/ledger"
+    append_ledger(spark, folder, run_time, root)
     return ingest.compact_ledger(spark, root)
 
 
@@ -424,10 +427,27 @@ def refresh_lake(
     start: dt.date | None = None,
     end: dt.date | None = None,
     opener=None,
+    landing: str | None = None,
+    lake_root: str | None = None,
+    ledger_root: str | None = None,
 ) -> DataFrame:
-    """One scheduled pass: acquire new archives, then load every unloaded landed file."""
-    acquire_feed_files(spark, folder, start, end, opener=opener)
-    return ingest_incremental(spark, folder, run_time)
+    """One scheduled pass: acquire new archives, then load every unloaded landed file.
+
+    Files fetched by this pass or an earlier one into ``landing`` are loaded with those of
+    the input tables. Give the same three folders to every pass.
+    """
+    run = new_run_folder(spark, "refresh")
+    landing = landing or f"{run}/landing"
+    acquire_feed_files(spark, folder, start, end, landing, opener)
+    return ingest.ingest_incremental(
+        spark,
+        lines(spark, folder).unionByName(scan_feed(spark, landing)),
+        tables.landed_files(spark, folder).unionByName(inventory.list_landing(spark, landing, FEED_GLOB)),
+        lake_root or f"{run}/lake",
+        ledger_root or f"{run}/ledger",
+        run_time,
+        seed_ledger=tables.load_ledger(spark, folder),
+    )
 
 
 def write_inventory(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -457,8 +477,11 @@ def size_output(spark: SparkSession, folder: str, period: str = "daily") -> Data
     return lake.size_output(spark, lines(spark, folder), root, period)
 
 
-def read_lake(spark: SparkSession, folder: str, stream: str = "eng", day: dt.date = EXAMPLE_DAY) -> DataFrame:
-    rows = lake_source.read_lake(spark, _lake(spark, folder), stream, day)
+def read_lake(
+    spark: SparkSession, folder: str, stream: str = "eng", day: dt.date = EXAMPLE_DAY, lake_root: str | None = None
+) -> DataFrame:
+    """Articles of one stream and day of an existing lake, or of one built from the feed lines."""
+    rows = lake_source.read_lake(spark, lake_root or _lake(spark, folder), stream, day)
     return rows.drop("V1Counts", "V21Counts")
 
 
@@ -469,8 +492,9 @@ def search_lake_range(
     first: dt.date = dt.date(2024, 1, 1),
     last: dt.date = dt.date(2024, 12, 31),
     theme: str = EXAMPLE_THEME,
+    lake_root: str | None = None,
 ) -> DataFrame:
-    root = _lake(spark, folder)
+    root = lake_root or _lake(spark, folder)
     rows = lake_source.scan_lake(spark, root).where(
         (F.col("version") == stream) & lake_source.day_range(first, last)
     )
@@ -480,9 +504,3 @@ def search_lake_range(
         F.col("GkgRecordId.NumberInBatch").alias("NumberInBatch"),
         "V2DocId",
     )
-
-
-def ledger_from_lake(spark: SparkSession, folder: str, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
-    root = _lake(spark, folder)
-    groups = aggregate.rows_per_file(lake_source.scan_lake(spark, root), run_time)
-    return ledger.build_ledger(_inventory(spark, folder), groups)

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 import io
-import os
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
@@ -121,7 +120,7 @@ def resume_from_last(
     urls = feed_archive_urls(manifests, MASTER_LISTS + LATEST_LISTS).select(
         "list_name", "gkg_url", list_stream(F.col("list_name")).alias("stream")
     )
-    chosen = urls.join(plan, ["stream", "list_name"]).where(
+    chosen = urls.join(F.broadcast(plan), ["stream", "list_name"]).where(
         _stamp(F.col("gkg_url")).between(F.col("mark"), clock)
     )
     return describe(chosen.select("stream", "gkg_url").distinct()).select(
@@ -137,40 +136,46 @@ EXPAND_SCHEMA = "archive string, path string, status string, bytes bigint"
 Opener = Callable[[str], io.BufferedIOBase]
 
 
+def _storage(folder: str):
+    """The file system of a folder and the folder's path on it (shared disk, HDFS, object store)."""
+    from pyarrow.fs import FileSystem
+
+    return FileSystem.from_uri("file://" + folder[5:] if folder.startswith("file:/") and not folder.startswith("file://") else folder)
+
+
+def _copy_whole(storage, source: io.BufferedIOBase, final: str, chunk: int = 1 << 20) -> int:
+    """Copy a stream to a unique temporary name, then rename it: no reader or retry sees a part."""
+    partial, size = f"{final}.{uuid.uuid4().hex}.part", 0
+    try:
+        with storage.open_output_stream(partial) as sink:
+            while block := source.read(chunk):
+                sink.write(block)
+                size += len(block)
+        storage.move(partial, final)
+    except Exception:
+        if storage.get_file_info(partial).is_file:
+            storage.delete_file(partial)
+        raise
+    return size
+
+
 def _fetch_partition(
     target: str, opener: Opener | None, chunk: int
 ) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    # The task function is a closure over the standard library and pandas only, so it
-    # ships to executors by value even where this package is not installed.
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if opener is None:
-            from urllib.request import urlopen
+        from urllib.request import urlopen
 
-            def fetch(url):
-                return urlopen(url, timeout=60)
-        else:
-            fetch = opener
+        fetch = opener or (lambda url: urlopen(url, timeout=60))
+        storage, folder = _storage(target)
         for batch in batches:
             rows = []
             for url in batch["gkg_url"]:
-                final = os.path.join(target, url.rsplit("/", 1)[-1])
-                # Download to a unique temporary name, then rename: a retried or
-                # speculative task never exposes a partial archive.
-                partial = f"{final}.{uuid.uuid4().hex}.part"
+                name = url.rsplit("/", 1)[-1]
                 try:
-                    size = 0
-                    with fetch(url) as source, open(partial, "wb") as sink:
-                        while True:
-                            block = source.read(chunk)
-                            if not block:
-                                break
-                            sink.write(block)
-                            size += len(block)
-                    os.replace(partial, final)
-                    rows.append((url, final, "ok", size))
+                    with fetch(url) as source:
+                        size = _copy_whole(storage, source, f"{folder}/{name}", chunk)
+                    rows.append((url, f"{target}/{name}", "ok", size))
                 except Exception as error:  # a failed URL is reported, never fatal
-                    if os.path.exists(partial):
-                        os.remove(partial)
                     rows.append((url, None, f"failed: {type(error).__name__}", 0))
             yield pd.DataFrame(rows, columns=["gkg_url", "path", "status", "bytes"])
 
@@ -196,26 +201,20 @@ def fetch_archives(
 
 def _expand_partition(target: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        storage, folder = _storage(target)
         for batch in batches:
             rows = []
             for archive in batch["path"]:
-                local = archive[len("file:"):] if archive.startswith("file:") else archive
                 try:
-                    with zipfile.ZipFile(local) as zf:
-                        for member in zf.infolist():
+                    source, path = _storage(archive)
+                    with source.open_input_file(path) as stored, zipfile.ZipFile(stored) as members:
+                        for member in members.infolist():
                             if member.is_dir():
                                 continue
-                            name = os.path.basename(member.filename)
-                            final = os.path.join(target, name)
-                            partial = f"{final}.{uuid.uuid4().hex}.part"
-                            with zf.open(member) as source, open(partial, "wb") as sink:
-                                while True:
-                                    block = source.read(1 << 20)
-                                    if not block:
-                                        break
-                                    sink.write(block)
-                            os.replace(partial, final)
-                            rows.append((archive, final, "ok", member.file_size))
+                            name = member.filename.rsplit("/", 1)[-1]
+                            with members.open(member) as content:
+                                size = _copy_whole(storage, content, f"{folder}/{name}")
+                            rows.append((archive, f"{target}/{name}", "ok", size))
                 except Exception as error:  # a broken archive is reported, never fatal
                     rows.append((archive, None, f"failed: {type(error).__name__}", 0))
             yield pd.DataFrame(rows, columns=["archive", "path", "status", "bytes"])

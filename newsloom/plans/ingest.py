@@ -2,15 +2,16 @@
 
 ``ingest_incremental`` loads every landed feed file that the ledger does not record yet:
 
-1. the pending files are fixed for the run by writing their inventory to the run's work
-   folder, so files landing mid-run wait for the next run;
-2. their lines are decoded and appended to the lake; files whose rows are already in the
-   lake (a crash after the lake write and before the ledger write) are skipped, so a rerun
-   never duplicates rows;
-3. one ledger row per pending file (empty files included, with 0 rows) is written to the
-   work folder, appended to the ledger, and the ledger is compacted into a new version.
-
-A second run on unchanged inputs finds nothing pending and changes nothing.
+1. the pending files are fixed for the run by writing their inventory to the load's own
+   folder beside the lake's data, so files landing mid-run wait for the next run;
+2. their lines are decoded into that folder, and one ledger row per pending file (empty
+   files included, with 0 rows) is made from what was written;
+3. the load is published: its files move into the lake, then a new ledger version holds
+   the old rows and the new ones, one per file and stamp.
+
+A load that stopped before step 3 left no trace in the lake; one that stopped during it is
+finished by the next run. So every line is loaded once, and a second run on unchanged
+inputs finds nothing pending and changes nothing.
 """
 
 from __future__ import annotations
@@ -22,40 +23,32 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.stamps import utc_time
 from newsloom.operators.aggregate import rows_per_file
-from newsloom.operators.decode import decode_feed
 from newsloom.operators.ledger import build_ledger, dedupe_ledger, pending_files
-from newsloom.plans.lake import partition_columns, write_lake
+from newsloom.plans.lake import write_lake
 from newsloom.schemas import LEDGER_COLUMNS, LEDGER_SCHEMA
 from newsloom.sources.inventory import feed_files, file_inventory
 from newsloom.sources.lake import scan_lake
 from newsloom.sources.ledger import current_version, read_ledger, write_ledger_version
-from newsloom.sources.storage import exists, new_run_folder
+from newsloom.sources.storage import child_folders, exists, mark, move_files, version_name
 
 
-def new_ledger_rows(pending_inventory: DataFrame, pending_lines: DataFrame, run_time: dt.datetime) -> DataFrame:
-    """One ledger row per pending file; total_rows counts this run's rows of its stamp."""
-    groups = rows_per_file(decode_feed(pending_lines, keep=()), run_time)
-    rows = build_ledger(pending_inventory, groups, how="left")
+def new_ledger_rows(pending_inventory: DataFrame, articles: DataFrame, run_time: dt.datetime) -> DataFrame:
+    """One ledger row per pending file; total_rows counts the articles of its stamp."""
+    rows = build_ledger(pending_inventory, rows_per_file(articles, run_time), how="left")
     return rows.withColumn("etl_timestamp", F.date_trunc("second", utc_time(run_time))).select(
         *LEDGER_COLUMNS
     )
 
 
-def already_in_lake(spark: SparkSession, lake_root: str, lines: DataFrame) -> DataFrame:
-    """File names of these lines whose rows the lake already holds.
+def lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines of these files only.
 
-    The lake side is joined on its partition columns too, so only the folders of the days
-    being loaded are listed and read (dynamic partition pruning).
+    The days of the files go into the scan as plain values, so files of other days are
+    never opened; there is one value for each day with a pending file.
     """
-    files = lines.select("file_name", *partition_columns(F.col("file_name"))).distinct()
-    if not exists(spark, lake_root):
-        return files.select("file_name").limit(0)
-    present = scan_lake(spark, lake_root).select(
-        F.col("source_file").alias("file_name"), "version", "year", "month", "day"
-    )
-    return present.join(files, ["file_name", "version", "year", "month", "day"], "left_semi").select(
-        "file_name"
-    ).distinct()
+    day = F.substring("file_name", 1, 8)
+    days = [r[0] for r in files.select(day).distinct().collect()]
+    return lines.where(day.isin(days)).join(files.select("file_name").distinct(), "file_name", "left_semi")
 
 
 def append_ledger(spark: SparkSession, root: str, rows: DataFrame, seed: DataFrame | None = None) -> DataFrame:
@@ -82,6 +75,26 @@ def compact_ledger(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(LEDGER_SCHEMA).parquet(path)
 
 
+LOADS = "_loads"
+
+
+def publish_load(spark: SparkSession, load: str, lake_root: str, ledger_root: str, seed_ledger: DataFrame | None) -> None:
+    """Move a finished load's files into the lake and its rows into the ledger; can be repeated."""
+    move_files(spark, f"{load}/rows", lake_root, load.rsplit("=", 1)[-1])
+    rows = spark.read.schema(LEDGER_SCHEMA).parquet(f"{load}/ledger")
+    append_ledger(spark, ledger_root, rows, seed=seed_ledger)
+    compact_ledger(spark, ledger_root)
+    mark(spark, f"{load}/_PUBLISHED")
+
+
+def finish_loads(spark: SparkSession, lake_root: str, ledger_root: str, seed_ledger: DataFrame | None = None) -> None:
+    """Publish loads that were complete when an earlier run stopped."""
+    for name in child_folders(spark, f"{lake_root}/{LOADS}"):
+        load = f"{lake_root}/{LOADS}/{name}"
+        if exists(spark, f"{load}/ledger/_SUCCESS") and not exists(spark, f"{load}/_PUBLISHED"):
+            publish_load(spark, load, lake_root, ledger_root, seed_ledger)
+
+
 def ingest_incremental(
     spark: SparkSession,
     lines: DataFrame,
@@ -91,45 +104,41 @@ def ingest_incremental(
     run_time: dt.datetime,
     period: str = "daily",
     seed_ledger: DataFrame | None = None,
-    work: str | None = None,
 ) -> DataFrame:
     """Load unseen landed feed files into the lake and ledger; return the new ledger rows.
 
     ``lines`` holds ``(file_name, value)`` for landed files (for example from
     ``newsloom.sources.feed.scan_feed``), ``listing`` the landing folder listing.
     """
-    work = work or new_run_folder(spark, "ingest")
+    finish_loads(spark, lake_root, ledger_root, seed_ledger)
     ledger = read_ledger(spark, ledger_root)
     if current_version(spark, ledger_root) is None and seed_ledger is not None:
         ledger = seed_ledger
 
-    pending_path = f"{work}/pending"
-    pending_files(feed_files(listing), ledger).select("path", "file_name", "length", "modification_time").write.parquet(
-        pending_path
-    )
-    pending = spark.read.parquet(pending_path)
-    pending_lines = lines.join(pending.select("file_name").distinct(), "file_name", "left_semi")
-
-    fresh = pending_lines.join(already_in_lake(spark, lake_root, pending_lines), "file_name", "left_anti")
-    write_lake(fresh, lake_root, period)
+    load = f"{lake_root}/{LOADS}/{version_name()}"
+    columns = ["path", "file_name", "length", "modification_time"]
+    pending_files(feed_files(listing), ledger).select(*columns).write.parquet(f"{load}/pending")
+    pending = spark.read.parquet(f"{load}/pending")
+    if pending.isEmpty():
+        return spark.createDataFrame([], LEDGER_SCHEMA)
 
-    rows_path = f"{work}/ledger_rows"
-    new_ledger_rows(file_inventory(pending), pending_lines, run_time).write.parquet(rows_path)
-    rows = spark.read.schema(LEDGER_SCHEMA).parquet(rows_path)
-    if not rows.isEmpty():
-        append_ledger(spark, ledger_root, rows, seed=seed_ledger)
-        compact_ledger(spark, ledger_root)
-    return rows
+    write_lake(lines_of(lines, pending), f"{load}/rows", period)
+    written = scan_lake(spark, f"{load}/rows")
+    new_ledger_rows(file_inventory(pending), written, run_time).write.parquet(f"{load}/ledger")
+    publish_load(spark, load, lake_root, ledger_root, seed_ledger)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(f"{load}/ledger")
 
 
 def write_inventory(spark: SparkSession, listing: DataFrame, target: str) -> DataFrame:
-    """Overwrite a single-file snapshot of the landing inventory at ``target``.
+    """Replace the single-file snapshot of the landing inventory under ``target``.
 
-    With no landed feed file nothing is written and the old snapshot stays. The snapshot
+    Each snapshot is a new version; the newest one that was written whole is current, so a
+    crash leaves the old one in place. With no landed feed file nothing is written and the old snapshot stays. The snapshot
     holds one row per feed file, so one file is the natural size for it.
     """
     inventory = file_inventory(listing)
     if inventory.isEmpty():
         return inventory.limit(0)
-    inventory.coalesce(1).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    version = f"{target}/{version_name()}"
+    inventory.coalesce(1).write.parquet(version)
+    return spark.read.parquet(version)

@@ -71,7 +71,7 @@ def describe(urls: DataFrame) -> DataFrame:
     return urls.select(
         "*",
         F.when(stamped, F.substring(name, 1, 14).cast("bigint")).alias("numeric_date_time"),
-        F.when(stamped, F.substring(name, 15, 1 << 20)).otherwise(name).alias("url_suffix"),
+        F.when(stamped, F.expr("substring(regexp_extract(gkg_url, '[^/]*$', 0), 15)")).otherwise(name).alias("url_suffix"),
     )
 
 

@@ -7,7 +7,6 @@ any file system Spark can read (HDFS, object stores, local disk in tests).
 from __future__ import annotations
 
 import datetime as dt
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,16 +35,11 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Work tables that must survive the loss of an executor are written here, never to a
-    machine-local temporary folder. Only a local-mode session without the setting, where
-    driver and executors share one machine, gets a fresh scratch folder.
+    machine-local temporary folder.
     """
-    sc = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        if not sc.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="newsloom-"))
-        folder = sc.getCheckpointDir()
+        raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
     return folder.rstrip("/")
 
 
@@ -59,3 +53,40 @@ def version_name() -> str:
     """A folder name that sorts after every earlier one."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"v={stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def move_files(spark: SparkSession, source: str, target: str, prefix: str) -> None:
+    """Move every data file under ``source`` to the same place under ``target``.
+
+    The new name is the old one after ``prefix``, so a move that was cut short can simply
+    be started again: what has moved already is no longer found.
+    """
+    fs, root = _fs_path(spark, source)
+    if not fs.exists(root):
+        return
+    top, listed, files = fs.makeQualified(root).toString(), fs.listFiles(root, True), []
+    while listed.hasNext():
+        path = listed.next().getPath()
+        if not path.getName().startswith(("_", ".")):
+            files.append(path)
+    for path in files:
+        folder = _fs_path(spark, target + path.getParent().toString()[len(top) :])[1]
+        fs.mkdirs(folder)
+        move_file(spark, path.toString(), f"{folder.toString()}/{prefix}-{path.getName()}")
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, p = _fs_path(spark, path)
+    fs.mkdirs(p)
+
+
+def move_file(spark: SparkSession, source: str, target: str) -> None:
+    fs, path = _fs_path(spark, source)
+    if not fs.rename(path, _fs_path(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    fs, p = _fs_path(spark, path)
+    fs.create(p, True).close()

@@ -29,21 +29,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy work every core when the scan yields fewer tasks than cores.
-
-    A large table scans as many tasks as it has row groups and is left alone; a table
-    stored as one row group is dealt out round-robin (one cheap shuffle of raw lines),
-    so decoding is not confined to a single task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def feed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "feed_lines"))
+def feed_lines(spark: SparkSession, folder: str, tasks: int | None = None) -> DataFrame:
+    """The feed lines; ``tasks`` deals them out anew, for a table that scans as too few tasks."""
+    lines = read_table(spark, folder, "feed_lines")
+    return lines.repartition(tasks) if tasks else lines
 
 
 def landed_files(spark: SparkSession, folder: str) -> DataFrame:

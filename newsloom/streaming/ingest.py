@@ -58,6 +58,7 @@ def start_ingest_stream(
         .option("lineSep", "\n")
         .option("pathGlobFilter", FEED_GLOB)
         .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxFileAge", "36500d")
         .load(landing)
     )
     writer = (

@@ -33,14 +33,3 @@ def spark(tmp_path_factory):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()
-
-
-def plain(value):
-    """Spark rows to plain tuples and lists, for comparison with expected values."""
-    from pyspark.sql import Row
-
-    if isinstance(value, Row):
-        return tuple(plain(v) for v in value)
-    if isinstance(value, list):
-        return [plain(v) for v in value]
-    return value

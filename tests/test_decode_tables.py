@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import plain
+from row_values import plain
 from newsloom.operators import decode
 from newsloom.schemas import FEED_COLUMNS
 from plain_decoder import decode_line

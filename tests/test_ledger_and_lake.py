@@ -2,17 +2,21 @@
 
 import collections
 import datetime as dt
+import io
 import os
+import time
+import zipfile
 
 import pandas as pd
 import pytest
 
 from newsloom import jobs
 from newsloom.operators import ledger
-from newsloom.plans import ingest, lake
+from newsloom.plans import lake
 from newsloom.sources import lake as lake_source
 from newsloom.sources import ledger as ledger_store
-from newsloom.sources import tables
+from newsloom.sources import storage, tables
+from newsloom.streaming import ingest as stream_ingest
 
 UTC = dt.timezone.utc
 
@@ -122,37 +126,79 @@ def _lake_rows(spark, root):
     return spark.read.parquet(root).count()
 
 
-def test_ingest_rerun_and_crash_recovery(spark, data_dir, tmp_path):
-    folder = os.path.join(data_dir, "sf0.01")
-    lines = tables.feed_lines(spark, folder)
-    listing = tables.landed_files(spark, folder)
-    seed = tables.load_ledger(spark, folder)
+@pytest.mark.parametrize("stop_after", [None, 0, 1])
+def test_ingest_loads_each_line_once(spark, data_dir, tmp_path, monkeypatch, stop_after):
+    folder = os.path.join(data_dir, "sf0.1")
     run_time = dt.datetime(2025, 1, 1, 12, 0, 0, 500000, tzinfo=UTC)
     lake_root, ledger_root = str(tmp_path / "lake"), str(tmp_path / "ledger")
+    load = lambda: jobs.ingest_incremental(spark, folder, run_time, lake_root=lake_root, ledger_root=ledger_root).collect()
 
-    pending = jobs.pending_files(spark, folder).collect()
-    pending_names = {r["file_name"] for r in pending}
+    landed = {p.rsplit("/", 1)[-1] for p in pd.read_parquet(os.path.join(folder, "landed_files.parquet"))["path"]}
+    loaded = set(pd.read_parquet(os.path.join(folder, "load_ledger.parquet"))["file_name"])
+    pending = {n for n in landed if n.endswith(".gkg.csv")} - loaded
     feed = pd.read_parquet(os.path.join(folder, "feed_lines.parquet"))
-    pending_lines = int(feed["file_name"].isin(pending_names).sum())
-
-    # A crash after the lake write and before the ledger write: the lake already holds
-    # the pending files' rows when the load runs again.
-    lake.write_lake(lines.where(lines.file_name.isin(sorted(pending_names))), lake_root)
-    assert _lake_rows(spark, lake_root) == pending_lines
-
-    rows = ingest.ingest_incremental(spark, lines, listing, lake_root, ledger_root, run_time,
-                                     seed_ledger=seed, work=str(tmp_path / "work1")).collect()
-    assert {r["file_name"] for r in rows} == pending_names
-    assert all(r["etl_timestamp"] == dt.datetime(2025, 1, 1, 12, 0, 0) for r in rows)
-    assert _lake_rows(spark, lake_root) == pending_lines
-
-    again = ingest.ingest_incremental(spark, lines, listing, lake_root, ledger_root, run_time,
-                                      seed_ledger=seed, work=str(tmp_path / "work2")).collect()
-    assert again == []
-    assert _lake_rows(spark, lake_root) == pending_lines
-    current = ledger_store.read_ledger(spark, ledger_root)
-    assert current.count() == current.select("file_name", "gkg_timestamp").distinct().count()
-    assert {r["file_name"] for r in current.collect()} >= pending_names
+    want = collections.Counter(n for n in feed["file_name"] if n in pending)
+
+    if stop_after is None:
+        rows = load()
+        assert {r["file_name"] for r in rows} == pending
+        assert all(r["etl_timestamp"] == dt.datetime(2025, 1, 1, 12, 0, 0) for r in rows)
+    else:  # the run dies while its files move into the lake
+        move, moved = storage.move_file, []
+
+        def fail_later(*args):
+            if len(moved) == stop_after:
+                raise OSError("stopped")
+            moved.append(args)
+            move(*args)
+
+        monkeypatch.setattr(storage, "move_file", fail_later)
+        with pytest.raises(OSError):
+            load()
+        monkeypatch.setattr(storage, "move_file", move)
+    for _ in range(2):
+        assert load() == []
+        assert collections.Counter(r[0] for r in spark.read.parquet(lake_root).select("source_file").collect()) == want
+        current = ledger_store.read_ledger(spark, ledger_root).collect()
+        assert len(current) == len({(r["file_name"], r["gkg_timestamp"]) for r in current}) and {r["file_name"] for r in current} == pending | loaded
+
+
+def test_refresh_loads_what_it_fetched(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.01")
+
+    def publish(url):
+        name = url.rsplit("/", 1)[-1][: -len(".zip")]
+        if name.startswith("20240101"):
+            raise OSError("not there")
+        buffer = io.BytesIO()
+        with zipfile.ZipFile(buffer, "w") as archive:
+            archive.writestr(name, "made up for the test\n" * 3)
+        return io.BytesIO(buffer.getvalue())
+
+    roots = {k: str(tmp_path / k) for k in ("landing", "lake_root", "ledger_root")}
+    wanted = {r["gkg_url"].rsplit("/", 1)[-1][:-4] for r in jobs.new_urls(spark, folder).collect()}
+    fetched = {n for n in wanted if not n.startswith("20240101")}
+    pending = {r["file_name"] for r in jobs.pending_files(spark, folder).collect()}
+    rows = {r["file_name"]: r for r in jobs.refresh_lake(spark, folder, opener=publish, **roots).collect()}
+    assert fetched and set(rows) == fetched | pending
+    counts = dict(map(tuple, spark.read.parquet(roots["landing"] + "/_counts").collect()))
+    assert counts["new_urls"] == len(wanted)
+    lake_rows = spark.read.parquet(roots["lake_root"])
+    got = collections.Counter(r[0] for r in lake_rows.select("source_file").collect())
+    assert all(got[n] == 3 for n in fetched)
+    assert jobs.refresh_lake(spark, folder, opener=publish, **roots).collect() == []
+    assert collections.Counter(r[0] for r in spark.read.parquet(roots["lake_root"]).select("source_file").collect()) == got
+
+
+def test_stream_loads_files_with_old_times(spark, tmp_path):
+    landing, names = tmp_path / "raw", ["20240301000000.gkg.csv", "20240302000000.gkg.csv", "20240303000000.gkg.csv"]
+    landing.mkdir()
+    for i, name in enumerate(names):
+        (landing / name).write_text("made up for the test\n")
+        age = time.time() - (0, 10, 1)[i] * 86400
+        os.utime(landing / name, (age, age))
+        rows = stream_ingest.ingest_stream(spark, f"file://{landing}", f"file://{tmp_path}/lake", f"file://{tmp_path}/checkpoint").collect()
+        assert {r["source_file"] for r in rows} == set(names[: i + 1])
 
 
 def test_write_and_read_lake_round_trip(spark, data_dir, tmp_path):

@@ -8,7 +8,7 @@ import os
 import pandas as pd
 import pytest
 
-from conftest import plain
+from row_values import plain
 from newsloom import jobs
 from plain_decoder import decode_line
 

@@ -5,7 +5,7 @@ import datetime as dt
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from conftest import plain
+from row_values import plain
 from newsloom.operators import decode
 
 # Text without any of the feed's delimiters.

@@ -15,7 +15,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from newsloom.llm.words import mixed, powers, text_chunks
 
@@ -27,6 +29,13 @@ def _character_classes() -> np.ndarray:
     kinds = {"L": _LETTER, "N": _NUMBER, "Z": _SPACE}
     classes = np.fromiter((kinds.get(unicodedata.category(chr(c))[0], _OTHER) for c in range(0x110000)), np.uint8, 0x110000)
     classes[[9, 10, 11, 12, 13, 0x85]] = _SPACE
+    # The tokenizers library may know newer characters than Python does: ask it about those.
+    unknown = "".join(chr(c) for c in np.flatnonzero(classes == _OTHER).tolist() if unicodedata.category(chr(c)) == "Cn")
+    recent = regex.findall(r"[\p{L}\p{N}]", unknown)
+    for kind, mark in ((_LETTER, "a"), (_NUMBER, "1")):
+        split = ByteLevel(add_prefix_space=False).pre_tokenize_str("".join(f"{mark}{c}\n" for c in recent))
+        apart = {start for _, (start, _) in split}
+        classes[[ord(c) for i, c in enumerate(recent) if 3 * i + 1 not in apart]] = kind
     return classes
 
 

@@ -152,7 +152,7 @@ def test_factor_sum_equals_all_pairs():
 def test_encoding_equals_the_library(spark, data_dir, odd_docs):
     path = queries.byte_vocabulary()
     library = Tokenizer.from_file(path)
-    more = ["<|endoftext|> a<|endoftext|>", "<|endof", "text|> it's we'll  I'd\r\n 12３ x\u00a0y", "  \n", "'s's 'tis", "😀 ok"]
+    more = ["<|endoftext|> a<|endoftext|>", "<|endof", "text|> it's we'll  I'd\r\n 12３ x\u00a0y", "  \n", "'s's 'tis", "😀 ok", "a\U000105c0b \ua7cb1"]
     extra = spark.createDataFrame([(100 + i, t) for i, t in enumerate(more)], "doc_id long, text string")
     docs = odd_docs.select("doc_id", "text").union(extra).union(queries.read(spark, f"{data_dir}/sf0.001", "documents").select("doc_id", "text"))
     digest = lambda s: hashlib.sha256(s.encode()).hexdigest()

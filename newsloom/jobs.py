@@ -344,6 +344,16 @@ def pending_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def late_files(spark: SparkSession, folder: str) -> DataFrame:
+    return ledger.late_files(tables.landed_files(spark, folder), tables.load_ledger(spark, folder))
+
+
+def feed_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return ledger.feed_coverage(
+        tables.feed_manifests(spark, folder), tables.landed_files(spark, folder), tables.load_ledger(spark, folder)
+    )
+
+
 def plan_batches(spark: SparkSession, folder: str, period: str = "daily") -> DataFrame:
     feed = inventory.feed_files(tables.landed_files(spark, folder))
     return ledger.plan_batches(ledger.pending_files(feed, tables.load_ledger(spark, folder)), period)
@@ -504,3 +514,18 @@ def search_lake_range(
         F.col("GkgRecordId.NumberInBatch").alias("NumberInBatch"),
         "V2DocId",
     )
+
+
+def lake_theme_counts(
+    spark: SparkSession,
+    folder: str,
+    streams: Sequence[str] = ("eng", "translingual"),
+    first: dt.date | None = None,
+    last: dt.date | None = None,
+    lake_root: str | None = None,
+) -> DataFrame:
+    """Articles per theme, stream and day of an existing lake, reading only the days asked for."""
+    rows = lake_source.scan_lake(spark, lake_root or _lake(spark, folder)).where(F.col("version").isin(*streams))
+    if first or last:
+        rows = rows.where(lake_source.day_range(first or dt.date(1, 1, 1), last or dt.date(9999, 12, 31)))
+    return aggregate.theme_daily_counts(rows, "source_file")

@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsloom.functions.stamps import period_digits, stream_of
+from newsloom.functions.stamps import day_of, parse_stamp, period_digits, stamp_digits, stream_of
+from newsloom.functions.text import base_name
 from newsloom.schemas import LEDGER_COLUMNS
+from newsloom.sources.inventory import feed_files
+from newsloom.sources.manifest import feed_archive_urls
 
 LATEST_DOWNLOADS = 200
 LEDGER_REPORT = 300
@@ -154,3 +157,36 @@ FROM landed_files
 WHERE ends_with(path, '.gkg.csv')
   AND regexp_extract(path, '[^/]*$') NOT IN (SELECT file_name FROM load_ledger)
 """
+
+
+def late_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Feed files that landed after a load had already covered their stream and day."""
+    name = F.col("file_name")
+    loaded = ledger.groupBy(stream_of(name).alias("stream"), day_of(name).alias("day")).agg(F.min("etl_timestamp").alias("first_loaded"))
+    landed = feed_files(listing).select(
+        "file_name", stream_of(name).alias("stream"), day_of(name).alias("day"),
+        F.col("modification_time").alias("landed_at"), parse_stamp(stamp_digits(name)).alias("stamp"),
+    )
+    since = lambda start: F.expr(f"(unix_micros(landed_at) - unix_micros({start})) div 1000000")
+    late = landed.join(loaded, ["stream", "day"]).where("landed_at > first_loaded")
+    return late.select(
+        "file_name", "stream", "day", "first_loaded", "landed_at",
+        since("first_loaded").alias("seconds_after_load"), since("stamp").alias("seconds_after_stamp"),
+    )
+
+
+def feed_coverage(manifests: DataFrame, listing: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Published, landed and loaded feed files per stream and day, and what each set lacks."""
+    published = feed_archive_urls(manifests).select(F.regexp_replace(base_name(F.col("gkg_url")), r"\.zip$", "").alias("file_name"))
+    sets = {"published": published, "landed": feed_files(listing).select("file_name"), "loaded": ledger.select("file_name")}
+    rows = None
+    for place, files in enumerate(sets.values()):
+        marked = files.select("file_name", F.lit(1 << place).alias("found"))
+        rows = marked if rows is None else rows.union(marked)
+    files = rows.groupBy("file_name").agg(F.bit_or("found").alias("found"))
+    name, has = F.col("file_name"), lambda k: f"(found & {k}) > 0"
+    counts = {
+        "published": has(1), "landed": has(2), "loaded": has(4), "not_landed": f"{has(1)} and not {has(2)}",
+        "not_loaded": f"{has(2)} and not {has(4)}", "unlisted": f"{has(2)} and not {has(1)}", "vanished": f"{has(4)} and not {has(2)}",
+    }
+    return files.groupBy(stream_of(name).alias("stream"), day_of(name).alias("day")).agg(*(F.count_if(F.expr(test)).alias(k) for k, test in counts.items()))

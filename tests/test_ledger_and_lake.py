@@ -251,3 +251,42 @@ def test_compact_append_and_merge_agree(spark, data_dir):
     want = sorted(tuple(r) for r in ledger.dedupe_ledger(merged).collect())
     assert sorted(tuple(r) for r in compacted.collect()) == want
     assert compacted.count() == compacted.select(*key).distinct().count()
+
+
+def stream_and_day(name):
+    return "translingual" if name.endswith(".translation.gkg.csv") else "eng", dt.datetime.strptime(name[:8], "%Y%m%d").date()
+
+
+def test_late_files_and_coverage(spark, folder):
+    landed = pd.read_parquet(os.path.join(folder, "landed_files.parquet"))
+    times = {p.rsplit("/", 1)[-1]: t for p, t in zip(landed["path"], landed["modification_time"]) if p.endswith(".gkg.csv")}
+    loads = pd.read_parquet(os.path.join(folder, "load_ledger.parquet"))
+    first = {}
+    for name, loaded in zip(loads["file_name"], loads["etl_timestamp"]):
+        first[stream_and_day(name)] = min(loaded, first.get(stream_and_day(name), loaded))
+    want = {}
+    for name, t in times.items():
+        if (loaded := first.get(stream_and_day(name))) is not None and t > loaded:
+            stamp = pd.Timestamp(dt.datetime.strptime(name[:14], "%Y%m%d%H%M%S"), tz="UTC")
+            want[name] = ((t - loaded) // pd.Timedelta(seconds=1), (t - stamp) // pd.Timedelta(seconds=1))
+    got = {r["file_name"]: (r["seconds_after_load"], r["seconds_after_stamp"]) for r in jobs.late_files(spark, folder).collect()}
+    assert got == want
+
+    published, loaded = {u.rsplit("/", 1)[-1][: -len(".zip")] for u in master_urls(folder)}, set(loads["file_name"])
+    sets = (published, set(times), loaded, published - set(times), set(times) - loaded, set(times) - published, loaded - set(times))
+    want = collections.defaultdict(lambda: [0] * 7)
+    for k, names in enumerate(sets):
+        for name in names:
+            want[stream_and_day(name)][k] += 1
+    assert {(r[0], r[1]): list(r[2:]) for r in jobs.feed_coverage(spark, folder).collect()} == dict(want)
+
+
+def test_lake_theme_counts(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.01")
+    root = str(tmp_path / "lake")
+    lake.write_lake(tables.feed_lines(spark, folder), root)
+    every = {tuple(r) for r in jobs.theme_daily_counts(spark, folder).collect()}
+    assert {tuple(r) for r in jobs.lake_theme_counts(spark, folder, lake_root=root).collect()} == every
+    days = sorted({r[2] for r in every})
+    part = jobs.lake_theme_counts(spark, folder, ["eng"], days[0], days[0], root)
+    assert {tuple(r) for r in part.collect()} == {r for r in every if r[1] == "eng" and r[2] == days[0]}

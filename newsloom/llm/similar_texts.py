@@ -254,8 +254,10 @@ def exact_links(docs: DataFrame, signatures: DataFrame, clusters: DataFrame, tex
     members = members.union(clusters.select("component", "component").distinct())
     members = cut_lineage(members.join(signatures.select("class", "size").distinct(), "class"))
 
-    order = "sum(size) over (partition by cluster order by size, class rows unbounded preceding)"
-    banded = members.withColumn("band", F.expr(f"{order} div {TILE_SHINGLES}"))
+    sizes = members.groupBy("cluster", "size").agg(F.count("*").alias("n"))
+    smaller = F.expr("sum(n * size) over (partition by cluster order by size rows unbounded preceding) - n * size")
+    place = F.expr(f"(smaller + pmod(class, n) * size) div {TILE_SHINGLES}")
+    banded = members.join(sizes.withColumn("smaller", smaller), ["cluster", "size"]).select("class", "size", "cluster", place.alias("band"))
     bands = banded.groupBy("cluster", "band").agg(F.min("size").alias("low"), F.max("size").alias("high"))
     later = bands.select("cluster", F.col("band").alias("other"), F.col("low").alias("other_low"))
     pairs = bands.join(later, "cluster").where(f"other >= band and 100 * high >= {percent} * other_low")

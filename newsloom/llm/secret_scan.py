@@ -15,6 +15,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -132,19 +133,30 @@ def secret_digests(secrets: DataFrame, id_col: str = "doc_id") -> DataFrame:
     )
 
 
+def without_spans(text: str, bounds: np.ndarray, mask: str) -> str:
+    """``text`` with ``mask`` in place of each span; ``bounds`` holds start, end, start, end and so on."""
+    parts, at = [], 0
+    for start, end in zip(bounds[::2].tolist(), bounds[1::2].tolist()):
+        if start >= at:
+            parts += [text[at:start], mask]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
 def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str | None = "source", mask: str = "[secret]") -> DataFrame:
-    """The input rows with every secret in the text replaced by ``mask``; no row is dropped."""
-    spans = find_secrets(docs, id_col, text_col, owner_col).where(F.size("secrets") > 0)
-    spans = spans.select("text_key", F.transform("secrets", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))).alias("secrets"))
-    names = {"key": "_text_key", "spans": "_secret_spans"}
-    spans = spans.dropDuplicates(["text_key"]).select(F.col("text_key").alias(names["key"]), F.col("secrets").alias(names["spans"]))
-    joined = docs.withColumn(names["key"], F.xxhash64(text_col)).join(spans, names["key"], "left")
-    start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at"))
-    text = F.col(text_col)
-    step = lambda done, s: F.struct(
-        F.when(s["start"] >= done["at"], F.concat(done["text"], F.substring(text, done["at"].cast("int") + 1, (s["start"] - done["at"]).cast("int")), F.lit(mask)))
-        .otherwise(done["text"]).alias("text"),
-        F.greatest(done["at"], s["end"]).alias("at"),
-    )
-    masked = F.aggregate(names["spans"], start, step, lambda done: F.concat(done["text"], F.substring(text, done["at"].cast("int") + 1, F.length(text))))
-    return joined.withColumn(text_col, F.when(F.col(names["spans"]).isNull(), text).otherwise(masked)).select(*docs.columns)
+    """The input rows with every secret in the text replaced by ``mask``; no row is dropped.
+
+    Only texts with a secret leave the JVM, and each is rebuilt in one pass, however many
+    it has.
+    """
+
+    @F.pandas_udf("string")
+    def masked(texts: pd.Series, bounds: pd.Series) -> pd.Series:
+        return pd.Series([None if t is None else without_spans(t, b, mask) for t, b in zip(texts, bounds)], dtype=object)
+
+    spans = find_secrets(docs, id_col, text_col, owner_col).where(F.size("secrets") > 0).dropDuplicates(["text_key"])
+    bounds = F.flatten(F.transform("secrets", lambda s: F.array(s["start"], s["end"])))
+    spans = spans.select(F.col("text_key").alias("_text_key"), bounds.alias("_secret_bounds"))
+    joined = docs.withColumn("_text_key", F.xxhash64(text_col)).join(spans, "_text_key", "left")
+    hidden = masked(F.when(F.col("_secret_bounds").isNotNull(), F.col(text_col)), F.col("_secret_bounds"))
+    return joined.withColumn(text_col, F.coalesce(hidden, F.col(text_col))).select(*docs.columns)

@@ -275,3 +275,13 @@ def test_masking_removes_every_secret(secret_docs):
     assert masked.columns == secret_docs.columns
     rows = {r["doc_id"]: r["text"] for r in masked.collect()}
     assert len(rows) == 12 and rows[0] == "é key [secret] end" and rows[4] is None and rows[5] == "" and not any(map(plain_secrets, rows.values()))
+
+
+def test_masking_a_text_full_of_secrets(spark):
+    # keys made up for the test; the text is long enough to hang on anything but one pass
+    n = 60_000
+    text = "".join(f"línea {i} password={i:012d}x; fin\n" for i in range(n))
+    docs = spark.createDataFrame([(1, text), (1, text), (2, None), (3, "")], "doc_id long, text string")
+    rows = secret_scan.mask_secrets(docs, owner_col=None).collect()
+    want = "".join(f"línea {i} [secret]; fin\n" for i in range(n))
+    assert sorted(rows) == sorted([(1, want), (1, want), (2, None), (3, "")])

@@ -240,6 +240,35 @@ def test_size_output_laws(spark, data_dir, tmp_path):
                 assert r["files"] <= len(batches[(r["stream"], r["day"])])
 
 
+def test_large_days_get_more_writers(spark, tmp_path):
+    # lines made up for the test
+    lines = spark.range(400_000).selectExpr("if(id < 390000, '20240301000000.gkg.csv', '20240302000000.gkg.csv') file_name", "concat('line ', id) value")
+    rows = {r["day"].day: r for r in lake.size_output(spark, lines, str(tmp_path / "lake"), "daily").collect()}
+    assert (rows[1]["rows"], rows[2]["rows"]) == (390_000, 10_000)
+    assert lake.daily_writers(390_000) == 14  # some may share a task, and so a file
+    assert 13 <= rows[1]["files"] <= 18 and rows[1]["max_file_rows"] <= 30_000
+    for n in (0, 1, 150_000, 3_000_000, 50_000_000, 10**9):
+        assert 5 <= lake.daily_writers(n) <= 5 + n // 30_000
+
+
+def test_ledger_report_totals_and_snapshot(spark, folder):
+    loads = pd.read_parquet(os.path.join(folder, "load_ledger.parquet"))
+    assert bag_of(jobs.read_ledger(spark, folder), "file_name", "total_rows") == collections.Counter(zip(loads["file_name"], loads["total_rows"]))
+    oldest = sorted({(t, n) for n, t in zip(loads["file_name"], loads["gkg_timestamp"])})
+    report = jobs.ledger_report(spark, folder).collect()
+    assert [r["file_name"] for r in report] == [n for _, n in oldest[: len(report)]] and report
+    landed = {n for n in landed_names(folder) if n.endswith(".gkg.csv")}
+    snapshot = jobs.write_inventory(spark, folder)
+    assert {r["file_name"] for r in snapshot.collect()} == landed and len(snapshot.inputFiles()) == 1
+    totals = jobs.run_totals(spark, folder).first()
+    fresh = [u for u in master_urls(folder) if u.rsplit("/", 1)[-1][:-4] not in landed_names(folder)]
+    assert (totals["new_urls"], totals["landed_files"], totals["ledger_rows"]) == (len(fresh), len(landed), len(loads))
+
+
+def bag_of(df, *columns):
+    return collections.Counter(map(tuple, df.select(*columns).collect()))
+
+
 def test_compact_append_and_merge_agree(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")
     merged = jobs.merge_ledgers(spark, folder)

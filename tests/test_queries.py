@@ -210,3 +210,37 @@ def test_search_counts(spark, case):
                     item = item if key == "V21Counts" else item + (None,)
                     want.append((number(a), (a["V2DocId"][0],), field, i + 1) + item)
     assert bag(plain(r) for r in jobs.search_counts(spark, folder).collect()) == bag(want)
+
+
+def leaves(value):
+    return [x for v in value for x in leaves(v)] if isinstance(value, (list, tuple)) else [value]
+
+
+@pytest.mark.parametrize("field,key", [("related", "V21RelImg"), ("social_image", "V21SocImage"), ("social_video", "V21SocVideo")])
+def test_search_media_lists(spark, case, field, key):
+    folder, articles = case
+    urls = [u for _, a in articles if a for u in leaves(a[key]) if u]
+    if urls:
+        want = [number(a) for _, a in articles if a and urls[0] in leaves(a[key])]
+        got = jobs.search_media(spark, folder, urls[0], field).collect()
+        assert bag(plain(r)[0] for r in got) == bag(want)
+
+
+def test_split_records_and_decode_counts(spark, case):
+    folder, articles = case
+    lines = pd.read_parquet(os.path.join(folder, "feed_lines.parquet"))
+    fields = [v.split("\t") if v is not None else [] for v in lines["value"]]
+    want = [(n, *(f if len(f) == 27 else [None] * 27)) for n, f in zip(lines["file_name"], fields)]
+    assert bag(plain(r) for r in jobs.split_records(spark, folder).collect()) == bag(want)
+    want = []
+    for (name, a), f in zip(articles, fields):
+        for i, key in [(5, "V1Counts"), (6, "V21Counts")] if a else []:
+            want += [(name, i, f[i], k + 1, *item, *([None] if i == 5 else [])) for k, item in enumerate(a[key] or [])]
+    assert bag(plain(r) for r in jobs.decode_counts(spark, folder).collect()) == bag(want)
+
+
+def test_named_scores_keep_every_dimension_once(spark, case):
+    folder, _ = case
+    plain_scores = [(r["DictionaryDimId"], r["highest_score"]) for r in jobs.gcam_max_score(spark, folder).collect()]
+    named = jobs.gcam_max_score_named(spark, folder).collect()
+    assert bag((r["DictionaryDimId"], r["highest_score"]) for r in named) == bag(plain_scores)

@@ -345,13 +345,22 @@ def _tag_value(pieces: Column, tag: str) -> Column:
     return F.nullif(F.regexp_extract(last, r"^[^>]*>([^<>]*)", 1), F.lit(""))
 
 
+def _pieces(field: Column) -> Column:
+    return split_on(F.btrim(F.btrim(field, F.lit("<")), F.lit(">")), "><")
+
+
+def extras_tag(field: Column, tag: str) -> Column:
+    """Text of one tag of the extras field; NULL if missing or empty."""
+    return _tag_value(_pieces(field), tag)
+
+
 def extras(field: Column) -> Column:
     """Title, authors, links, alternate URLs and publication time from the extras field.
 
     The field is not parsed as XML: outer ``<`` and ``>`` are stripped, the rest is split
     on ``><`` and each known tag is read from its pieces. Entities stay encoded.
     """
-    pieces = split_on(F.btrim(F.btrim(field, F.lit("<")), F.lit(">")), "><")
+    pieces = _pieces(field)
     values = [_tag_value(pieces, tag).alias(name) for name, tag in EXTRAS_TAGS]
     values.append(parse_stamp(_tag_value(pieces, PUBTIME_TAG)).alias("PubTimestamp"))
     empty = F.struct(

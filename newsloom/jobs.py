@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.stamps import is_translated, parse_stamp, stamp_digits, utc_day, utc_time
-from newsloom.operators import acquire, aggregate, decode, ledger, search
+from newsloom.operators import acquire, aggregate, decode, ledger, network, news, records, search
 from newsloom.plans import ingest, lake
 from newsloom.sources import codebook, inventory, manifest, tables
 from newsloom.sources import lake as lake_source
@@ -122,6 +122,20 @@ def quarantine_corrupt_lines(spark: SparkSession, folder: str) -> DataFrame:
     return decode.corrupt_lines(lines(spark, folder))
 
 
+def validate_feed(spark: SparkSession, folder: str, on_error: str = "null") -> DataFrame:
+    return records.validate_feed(lines(spark, folder), on_error)
+
+
+def current_records(spark: SparkSession, folder: str, lake_root: str | None = None) -> DataFrame:
+    """Each record's current version, written as decoded articles to a lake of their own."""
+    run = new_run_folder(spark, "current")
+    records.current_versions(lines(spark, folder)).write.parquet(f"{run}/versions")
+    newest = spark.read.parquet(f"{run}/versions")
+    lake.write_lake(newest.select("file_name", "value"), lake_root or f"{run}/lake")
+    document = F.get(F.split("value", "\t", -1), 4).alias("document")
+    return newest.select("record_id", "file_name", document, "versions", "copies")
+
+
 def decode_counts(spark: SparkSession, folder: str) -> DataFrame:
     return decode.count_items(lines(spark, folder))
 
@@ -245,6 +259,26 @@ def theme_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     return aggregate.theme_daily_counts(articles(spark, folder))
 
 
+def theme_trends(spark: SparkSession, folder: str) -> DataFrame:
+    return news.theme_trends(lines(spark, folder), articles(spark, folder))
+
+
+def country_briefing(spark: SparkSession, folder: str) -> DataFrame:
+    return news.country_briefing(articles(spark, folder))
+
+
+def trace_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    return news.trace_quotes(articles(spark, folder))
+
+
+def entity_network(spark: SparkSession, folder: str) -> DataFrame:
+    return network.entity_network(articles(spark, folder))
+
+
+def rank_entities(spark: SparkSession, folder: str) -> DataFrame:
+    return network.rank_entities(entity_network(spark, folder))
+
+
 def rows_per_file(spark: SparkSession, folder: str, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
     return aggregate.rows_per_file(articles(spark, folder), run_time)
 
@@ -388,6 +422,7 @@ def ingest_incremental(
     period: str = "daily",
     lake_root: str | None = None,
     ledger_root: str | None = None,
+    on_error: str = "null",
 ) -> DataFrame:
     """Load the pending files into the lake and ledger given, or into new ones."""
     run = new_run_folder(spark, "ingest")
@@ -400,6 +435,31 @@ def ingest_incremental(
         run_time,
         period=period,
         seed_ledger=tables.load_ledger(spark, folder),
+        on_error=on_error,
+    )
+
+
+def reload_days(
+    spark: SparkSession,
+    folder: str,
+    first: dt.date | None = None,
+    last: dt.date | None = None,
+    run_time: dt.datetime = DEFAULT_RUN_TIME,
+    lake_root: str | None = None,
+    ledger_root: str | None = None,
+) -> DataFrame:
+    """Load the landed files of these days again, into the lake and ledger given or new ones."""
+    run = new_run_folder(spark, "reload")
+    return ingest.reload_days(
+        spark,
+        lines(spark, folder),
+        tables.landed_files(spark, folder),
+        lake_root or f"{run}/lake",
+        ledger_root or f"{run}/ledger",
+        run_time,
+        first,
+        last,
+        seed_ledger=tables.load_ledger(spark, folder),
     )
 
 

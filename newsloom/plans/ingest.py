@@ -12,6 +12,11 @@
 A load that stopped before step 3 left no trace in the lake; one that stopped during it is
 finished by the next run. So every line is loaded once, and a second run on unchanged
 inputs finds nothing pending and changes nothing.
+
+``reload_days`` loads files again in the same way. Its load also holds a copy of the other
+rows of the days it touches, and the names of those days' present lake files. Publishing
+first moves these files out of the lake, into the load's folder ``replaced``, where they
+stay for going back.
 """
 
 from __future__ import annotations
@@ -21,15 +26,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.functions.stamps import utc_time
+from newsloom.functions.stamps import day_of, stream_of, utc_time
 from newsloom.operators.aggregate import rows_per_file
 from newsloom.operators.ledger import build_ledger, dedupe_ledger, pending_files
-from newsloom.plans.lake import write_lake
-from newsloom.schemas import LEDGER_COLUMNS, LEDGER_SCHEMA
+from newsloom.operators.records import validate_feed
+from newsloom.plans.lake import LAKE_PARTITIONS, partition_columns, write_lake
+from newsloom.schemas import LAKE_DDL, LEDGER_COLUMNS, LEDGER_SCHEMA
 from newsloom.sources.inventory import feed_files, file_inventory
-from newsloom.sources.lake import scan_lake
+from newsloom.sources.lake import PARTITION_DDL, scan_lake
 from newsloom.sources.ledger import current_version, read_ledger, write_ledger_version
-from newsloom.sources.storage import child_folders, exists, mark, move_files, version_name
+from newsloom.sources.storage import child_folders, data_files, exists, make_folder, mark, move_file, move_files, version_name
 
 
 def new_ledger_rows(pending_inventory: DataFrame, articles: DataFrame, run_time: dt.datetime) -> DataFrame:
@@ -76,14 +82,33 @@ def compact_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 
 LOADS = "_loads"
+FILE_COLUMNS = ["path", "file_name", "length", "modification_time"]
+
+
+def present_ledger(spark: SparkSession, root: str, seed: DataFrame | None) -> DataFrame:
+    """The current ledger, or the one that a new root starts from."""
+    if current_version(spark, root) is None and seed is not None:
+        return seed
+    return read_ledger(spark, root)
 
 
 def publish_load(spark: SparkSession, load: str, lake_root: str, ledger_root: str, seed_ledger: DataFrame | None) -> None:
     """Move a finished load's files into the lake and its rows into the ledger; can be repeated."""
-    move_files(spark, f"{load}/rows", lake_root, load.rsplit("=", 1)[-1])
+    reload, name = exists(spark, f"{load}/outdated"), load.rsplit("=", 1)[-1]
+    if reload:
+        for (path,) in spark.read.parquet(f"{load}/outdated").collect():
+            if exists(spark, f"{lake_root}/{path}"):
+                make_folder(spark, f"{load}/replaced/{path.rpartition('/')[0]}")
+                move_file(spark, f"{lake_root}/{path}", f"{load}/replaced/{path}")
+        move_files(spark, f"{load}/others", lake_root, f"{name}-others")
+    move_files(spark, f"{load}/rows", lake_root, name)
     rows = spark.read.schema(LEDGER_SCHEMA).parquet(f"{load}/ledger")
-    append_ledger(spark, ledger_root, rows, seed=seed_ledger)
-    compact_ledger(spark, ledger_root)
+    if reload:
+        others = pending_files(present_ledger(spark, ledger_root, seed_ledger), rows)
+        write_ledger_version(others.unionByName(rows), ledger_root)
+    else:
+        append_ledger(spark, ledger_root, rows, seed=seed_ledger)
+        compact_ledger(spark, ledger_root)
     mark(spark, f"{load}/_PUBLISHED")
 
 
@@ -104,20 +129,21 @@ def ingest_incremental(
     run_time: dt.datetime,
     period: str = "daily",
     seed_ledger: DataFrame | None = None,
+    on_error: str = "null",
 ) -> DataFrame:
     """Load unseen landed feed files into the lake and ledger; return the new ledger rows.
 
     ``lines`` holds ``(file_name, value)`` for landed files (for example from
-    ``newsloom.sources.feed.scan_feed``), ``listing`` the landing folder listing.
+    ``newsloom.sources.feed.scan_feed``), ``listing`` the landing folder listing. With
+    ``on_error='fail'`` a value that cannot be decoded stops the load before it writes.
     """
     finish_loads(spark, lake_root, ledger_root, seed_ledger)
-    ledger = read_ledger(spark, ledger_root)
-    if current_version(spark, ledger_root) is None and seed_ledger is not None:
-        ledger = seed_ledger
+    unseen = pending_files(feed_files(listing), present_ledger(spark, ledger_root, seed_ledger)).select(*FILE_COLUMNS)
+    if on_error != "null":
+        validate_feed(lines_of(lines, unseen), on_error)
 
     load = f"{lake_root}/{LOADS}/{version_name()}"
-    columns = ["path", "file_name", "length", "modification_time"]
-    pending_files(feed_files(listing), ledger).select(*columns).write.parquet(f"{load}/pending")
+    unseen.write.parquet(f"{load}/pending")
     pending = spark.read.parquet(f"{load}/pending")
     if pending.isEmpty():
         return spark.createDataFrame([], LEDGER_SCHEMA)
@@ -129,6 +155,58 @@ def ingest_incremental(
     return spark.read.schema(LEDGER_SCHEMA).parquet(f"{load}/ledger")
 
 
+def reload_days(
+    spark: SparkSession,
+    lines: DataFrame,
+    listing: DataFrame,
+    lake_root: str,
+    ledger_root: str,
+    run_time: dt.datetime,
+    first: dt.date | None = None,
+    last: dt.date | None = None,
+    seed_ledger: DataFrame | None = None,
+) -> DataFrame:
+    """Load the landed files of these days again, in place of their rows in lake and ledger.
+
+    Rows of other files stay, also of files that are no longer landed. Returns one row per
+    file loaded, with its rows in the ledger before and in the lake now.
+    """
+    finish_loads(spark, lake_root, ledger_root, seed_ledger)
+    load = f"{lake_root}/{LOADS}/{version_name()}"
+    day = day_of(F.col("file_name"))
+    chosen = feed_files(listing).where(day.between(F.lit(first or dt.date.min), F.lit(last or dt.date.max)))
+    chosen.select(*FILE_COLUMNS).write.parquet(f"{load}/pending")
+    files = spark.read.parquet(f"{load}/pending")
+
+    days = files.select(*partition_columns(F.col("file_name"))).distinct().collect()
+    folders = ["/".join(f"{k}={v}" for k, v in zip(LAKE_PARTITIONS, d)) for d in days]
+    outdated = [f"{folder}/{path}" for folder in folders for path in data_files(spark, f"{lake_root}/{folder}")]
+    if outdated:
+        reader = spark.read.schema(f"{LAKE_DDL}, {PARTITION_DDL}").option("basePath", lake_root)
+        old = reader.parquet(*(f"{lake_root}/{path}" for path in outdated))
+        others = old.join(files.select(F.col("file_name").alias("source_file")), "source_file", "left_anti")
+        others.write.partitionBy(*LAKE_PARTITIONS).parquet(f"{load}/others")
+    spark.createDataFrame([(path,) for path in outdated], "path string").write.parquet(f"{load}/outdated")
+
+    write_lake(lines_of(lines, files), f"{load}/rows")
+    written = scan_lake(spark, f"{load}/rows")
+    latest = F.max(F.struct("etl_timestamp", "total_rows"))["total_rows"].alias("previous_rows")
+    before = present_ledger(spark, ledger_root, seed_ledger).groupBy("file_name").agg(latest)
+    now = written.groupBy(F.col("source_file").alias("file_name")).agg(F.count("*").alias("lake_rows"))
+    report = files.join(before, "file_name", "left").join(now, "file_name", "left")
+    report.select(
+        "file_name",
+        stream_of(F.col("file_name")).alias("stream"),
+        day.alias("day"),
+        "previous_rows",
+        F.coalesce("lake_rows", F.lit(0)).cast("bigint").alias("lake_rows"),
+        utc_time(run_time).alias("etl_timestamp"),
+    ).write.parquet(f"{load}/report")
+    new_ledger_rows(file_inventory(files), written, run_time).write.parquet(f"{load}/ledger")
+    publish_load(spark, load, lake_root, ledger_root, seed_ledger)
+    return spark.read.parquet(f"{load}/report")
+
+
 def write_inventory(spark: SparkSession, listing: DataFrame, target: str) -> DataFrame:
     """Replace the single-file snapshot of the landing inventory under ``target``.
 

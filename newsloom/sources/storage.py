@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -49,30 +49,41 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder, so later jobs read it instead of redoing it."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
 def version_name() -> str:
     """A folder name that sorts after every earlier one."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"v={stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the data files under ``folder``, relative to it (none if it does not exist)."""
+    fs, root = _fs_path(spark, folder)
+    if not fs.exists(root):
+        return []
+    top, listed, files = fs.makeQualified(root).toString(), fs.listFiles(root, True), []
+    while listed.hasNext():
+        path = listed.next().getPath()
+        if not path.getName().startswith(("_", ".")):
+            files.append(path.toString()[len(top) + 1 :])
+    return files
+
+
 def move_files(spark: SparkSession, source: str, target: str, prefix: str) -> None:
     """Move every data file under ``source`` to the same place under ``target``.
 
     The new name is the old one after ``prefix``, so a move that was cut short can simply
     be started again: what has moved already is no longer found.
     """
-    fs, root = _fs_path(spark, source)
-    if not fs.exists(root):
-        return
-    top, listed, files = fs.makeQualified(root).toString(), fs.listFiles(root, True), []
-    while listed.hasNext():
-        path = listed.next().getPath()
-        if not path.getName().startswith(("_", ".")):
-            files.append(path)
-    for path in files:
-        folder = _fs_path(spark, target + path.getParent().toString()[len(top) :])[1]
-        fs.mkdirs(folder)
-        move_file(spark, path.toString(), f"{folder.toString()}/{prefix}-{path.getName()}")
+    for path in data_files(spark, source):
+        folder, _, name = path.rpartition("/")
+        make_folder(spark, f"{target}/{folder}" if folder else target)
+        move_file(spark, f"{source}/{path}", f"{target}/{folder}/{prefix}-{name}")
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -27,10 +27,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.llm.components import connected_components, cut_lineage
+from newsloom.llm.components import connected_components
 from newsloom.llm.sketch import bucket_counts
 from newsloom.llm.words import find_words, mixed, shingle_sets, text_chunks, window_hashes
-from newsloom.sources.storage import shared_folder
+from newsloom.sources.storage import cut_lineage, shared_folder
 
 #: Counters for shingle rarity and for membership of a cluster: 4 MB each.
 SKETCH_BITS = 20

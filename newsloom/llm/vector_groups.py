@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.llm.components import connected_components, cut_lineage
+from newsloom.llm.components import connected_components
+from newsloom.sources.storage import cut_lineage
 
 #: Vectors that the cells are fitted on at most, and cells at most.
 SAMPLE_ROWS = 20_000

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from newsloom.sources.storage import cut_lineage
 
-
 CELL_BITS = 14
 
 

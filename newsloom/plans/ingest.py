@@ -174,7 +174,11 @@ def reload_days(
     finish_loads(spark, lake_root, ledger_root, seed_ledger)
     load = f"{lake_root}/{LOADS}/{version_name()}"
     day = day_of(F.col("file_name"))
-    chosen = feed_files(listing).where(day.between(F.lit(first or dt.date.min), F.lit(last or dt.date.max)))
+    chosen = feed_files(listing)
+    if first:
+        chosen = chosen.where(day >= F.lit(first))
+    if last:
+        chosen = chosen.where(day <= F.lit(last))
     chosen.select(*FILE_COLUMNS).write.parquet(f"{load}/pending")
     files = spark.read.parquet(f"{load}/pending")
 

@@ -215,3 +215,13 @@ def test_reload_replaces_only_its_files(spark, data_dir, tmp_path, monkeypatch,
     old = collections.Counter(r[0] for r in tables.load_ledger(spark, folder).select("file_name").collect())
     now = collections.Counter(r[0] for r in ledger_store.read_ledger(spark, roots["ledger_root"]).select("file_name").collect())
     assert now == {n: c for n, c in old.items() if n not in chosen} | dict.fromkeys(chosen, 1)
+
+
+def test_reload_of_all_days_starts_a_lake(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    counts = collections.Counter(pd.read_parquet(os.path.join(folder, "feed_lines.parquet"))["file_name"])
+    loads = pd.read_parquet(os.path.join(folder, "load_ledger.parquet")).sort_values(["etl_timestamp", "total_rows"])
+    before = dict(zip(loads["file_name"], loads["total_rows"]))
+    landed = {p.rsplit("/", 1)[-1] for p in pd.read_parquet(os.path.join(folder, "landed_files.parquet"))["path"]}
+    got = {r["file_name"]: (r["previous_rows"], r["lake_rows"]) for r in jobs.reload_days(spark, folder).collect()}
+    assert got == {n: (before.get(n), counts[n]) for n in landed if n.endswith(".gkg.csv")}

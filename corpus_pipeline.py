@@ -28,9 +28,14 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the quality model scores 0.3 or more."""
+    """Keep the documents that the quality model scores 0.3 or more.
+
+    The model learns from the whole documents table: earlier stages have dropped most or
+    all of the bad examples from ``docs``.
+    """
     labels = read(spark, sf_dir, "labels").where(~in_held_out_fold())
-    scores = score_quality(docs, fit_quality_model(docs, labels)).where("score >= 0.3").select("doc_id").distinct()
+    model = fit_quality_model(read(spark, sf_dir, "documents"), labels)
+    scores = score_quality(docs, model).where("score >= 0.3").select("doc_id").distinct()
     return docs.join(scores, "doc_id", "left_semi").select(*docs.columns)
 
 

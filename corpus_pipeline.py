@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.llm.line_labels import label_lines_of
+from newsloom.llm.line_labels import fit_line_model, judge_lines
 from newsloom.llm.packing import pack_texts
 from newsloom.llm.quality_model import fit_quality_model, in_held_out_fold, score_quality
 from newsloom.llm.queries import byte_vocabulary, read
@@ -23,8 +23,8 @@ from newsloom.sources.storage import shared_folder
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose lines are mostly content."""
-    judged = label_lines_of(docs, read(spark, sf_dir, "labels")).where("kept").select("doc_id").distinct()
-    return docs.join(judged, "doc_id", "left_semi").select(*docs.columns)
+    model = fit_line_model(docs, read(spark, sf_dir, "labels"))
+    return judge_lines(whole_rows(docs), model, "row", "row.text").where("kept").select("row.*")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,14 +35,27 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """
     labels = read(spark, sf_dir, "labels").where(~in_held_out_fold())
     model = fit_quality_model(read(spark, sf_dir, "documents"), labels)
-    scores = score_quality(docs, model).where("score >= 0.3").select("doc_id").distinct()
-    return docs.join(scores, "doc_id", "left_semi").select(*docs.columns)
+    return score_quality(whole_rows(docs), model, "row", "row.text").where("score >= 0.3").select("row.*")
+
+
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """Each row as one value, which stands for the row itself where ids repeat or are null."""
+    return docs.select(F.struct(*docs.columns).alias("row"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of similar ones."""
-    others = similar_texts(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of similar ones: the first by id, null ids last.
+
+    The rows are written with a number of their own first, so that it stays the same
+    however often they are read.
+    """
+    path = f"{shared_folder(spark)}/numbered-{uuid.uuid4().hex}"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    rows = spark.read.parquet(path)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = similar_texts(rows.select(place.alias("place"), "text"), "place")
+    others = groups.where("component_id <> place").select("place._row")
+    return rows.join(others, "_row", "left_anti").select(*docs.columns)
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

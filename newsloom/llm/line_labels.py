@@ -58,7 +58,9 @@ def line_features(words: Words, lines: Lines, repeated: np.ndarray) -> np.ndarra
     ).astype(np.float64)
 
 
-def fit_line_model(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, rows_per_label: int) -> LineModel | None:
+def fit_line_model(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", rows_per_label: int = 1500
+) -> LineModel | None:
     """Fit the field on a bounded sample; None without texts of both labels.
 
     The lines of a text labelled 1 count as content, those of a text labelled 0 as

@@ -2,8 +2,8 @@
 
 Patterns find assigned values, access keys and hexadecimal keys. Random-looking strings
 without such a mark are candidates only. All found values are then counted over the whole
-corpus by the distinct texts and owners that hold them: a value that a few owners have
-looks live, one that many have was copied from an example. A live-looking candidate counts
+corpus by the distinct texts and owners that hold them: a value in a few texts of a few
+owners looks live, one that many texts or owners have was copied from an example. A live-looking candidate counts
 as a secret; what a pattern found stays one in any case.
 """
 
@@ -98,19 +98,20 @@ def value_owners(found: DataFrame) -> DataFrame:
 
 
 def find_secrets(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str | None = "source", max_owners: int = 2
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str | None = "source", max_owners: int = 2,
+    max_texts: int = 10,
 ) -> DataFrame:
     """All secrets of every text; one row per input row.
 
     Returns the id, ``text_key`` (a hash of the text) and ``secrets``, an array by start of
     ``kind`` (see ``KINDS``), ``start``, ``end`` (code points, end exclusive), ``owners`` and
-    ``live``: at most ``max_owners`` owners hold the value. A null or empty text has none,
+    ``live``: at most ``max_owners`` owners hold the value, in ``max_texts`` texts or fewer. A null or empty text has none,
     and a null owner is one owner. Copies of a text count once for each owner. Other
     columns are ignored.
     """
     rows = scan_texts(docs, id_col, text_col, owner_col)
     found = rows.where(F.size("found") > 0).select("row", "owner", "text_key", F.explode("found").alias("f")).select("row", "owner", "text_key", "f.*")
-    judged = found.join(value_owners(found), "value").withColumn("live", F.col("owners") <= max_owners)
+    judged = found.join(value_owners(found), "value").withColumn("live", (F.col("owners") <= max_owners) & (F.col("texts") <= max_texts))
     judged = judged.where(F.col("live") | (F.col("kind") < 3))
     secret = F.struct("start", "kind", "end", "owners", "live")
     by_row = judged.groupBy("row").agg(F.array_sort(F.collect_list(secret)).alias("secrets"))

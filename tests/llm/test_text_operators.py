@@ -270,6 +270,15 @@ def test_widely_held_strings_are_examples(secret_docs):
     assert spans[0] == [(3, True)] and spans[6] == [(0, True)] and all(not spans[i] for i in range(7, 12))
 
 
+def test_strings_in_many_texts_of_one_source_are_examples(spark):
+    # strings made up for the test
+    copied, unowned, live = "Gh6Jk0Lz2Xc4Vb8Nm1Qa5Ws9", "Ty3Ui7Op1As5Df9Gh2Jk6Lz0", "Zx9Qw3Er7Ty1Ui5Op2As8Df4"
+    rows = [(i, f"sample {i} {copied}", "hot") for i in range(30)] + [(30 + i, f"sample {i} {unowned}", None) for i in range(30)]
+    rows += [(60 + i, f"the same text {live}", "hot") for i in range(30)]
+    found = secret_scan.find_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r["doc_id"] for r in found if r["secrets"]} == set(range(60, 90))
+
+
 def test_masking_removes_every_secret(secret_docs):
     masked = secret_scan.mask_secrets(secret_docs)
     assert masked.columns == secret_docs.columns

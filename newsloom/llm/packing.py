@@ -32,28 +32,32 @@ def best_filling(left: np.ndarray, room: int) -> list[int]:
     """
     lengths = np.flatnonzero(left[: room + 1])[::-1]
     volume = np.cumsum((lengths * left[lengths])[::-1])[::-1].tolist()
+    fits_from = np.searchsorted(-lengths, -np.arange(room + 1)).tolist()
     lengths = lengths.tolist()
     place = {n: i for i, n in enumerate(lengths)}
     best, least, tried = [], room, 0
-    stack = [(0, room, [])]
+
+    def longer_by_one(start, rest, taken):
+        for i in range(max(start, fits_from[rest]), len(lengths)):
+            if rest - volume[i] >= least:
+                break
+            if taken.count(lengths[i]) < left[lengths[i]]:
+                yield i, rest - lengths[i], [*taken, lengths[i]]
+
+    stack = [iter([(0, room, [])])]
     while stack and least and tried < BRANCHES:
-        start, rest, taken = stack.pop()
+        branch = next(stack[-1], None)
+        if branch is None:
+            stack.pop()
+            continue
+        start, rest, taken = branch
         tried += 1
         if rest < least:
             best, least = taken, rest
         exact = place.get(rest, -1)
         if exact >= start and taken.count(rest) < left[rest]:
             return [*taken, rest]
-        options = []
-        for i in range(start, len(lengths)):
-            if rest - volume[i] >= least:
-                break
-            n = lengths[i]
-            if n <= rest and taken.count(n) < left[n]:
-                options.append((i, rest - n, [*taken, n]))
-                if len(options) == 48:
-                    break
-        stack.extend(reversed(options))
+        stack.append(longer_by_one(start, rest, taken))
     return best
 
 

@@ -220,6 +220,12 @@ def test_packing_plan_is_optimal_on_small_cases():
     assert over <= 2
 
 
+def test_filling_tries_every_length_that_fits():
+    left = np.zeros(1001, int)
+    left[502:562], left[500] = 1, 2
+    assert packing.best_filling(left, 1000) == [500, 500]
+
+
 def test_sharding(spark, data_dir, odd_docs):
     for docs, shards in ((odd_docs, 24), (queries.read(spark, f"{data_dir}/sf0.001", "documents"), 7)):
         rows = sharding.deal_to_shards(docs, shards).collect()

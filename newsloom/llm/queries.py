@@ -1,7 +1,8 @@
 """Runnable jobs of the text operators over a folder of input tables.
 
 Each job reads whole tables: ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
-quality), ``pages`` (page_id, url) and ``embeddings`` (vec_id, embedding).
+quality), ``pages`` (page_id, url), ``embeddings`` (vec_id, embedding) and ``benchmark``
+(item_id, text).
 """
 
 from __future__ import annotations
@@ -12,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.llm.line_labels import label_lines_of
+from newsloom.llm.license_scan import license_labels, scan_licenses
 from newsloom.llm.packing import pack_texts
 from newsloom.llm.quality_model import fit_quality_model, in_held_out_fold, score_quality
+from newsloom.llm.ranked_search import search_texts
 from newsloom.llm.secret_scan import find_secrets, secret_digests
 from newsloom.llm.sharding import deal_to_shards
 from newsloom.llm.similar_texts import similar_texts
@@ -85,3 +88,13 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def line_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are content rather than boilerplate, judged line by line."""
     return label_lines_of(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that score highest for each benchmark item."""
+    return search_texts(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License labels of every document, from fixed phrases and from notices like known ones."""
+    return license_labels(scan_licenses(read(spark, folder, "documents")))

@@ -22,6 +22,8 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
+#: Letters A-Z folded, and a space in place of every ASCII character but letters and digits.
+_TERM = np.array([b if chr(b).isalnum() or b > 127 else 32 for b in _LOWER], np.uint8)
 _BYTE_VALUES = np.random.default_rng(20_240_101).integers(1, 2**64, 256, dtype=np.uint64, endpoint=False)
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
@@ -107,6 +109,11 @@ def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Wo
     return Words(data, offsets, starts, ends, row, np.bincount(row, minlength=len(offsets) - 1))
 
 
+def find_terms(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """Find the runs of letters, digits and non-ASCII characters of every row, A-Z folded."""
+    return find_words(_TERM[data], offsets)
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of byte spans, from one running sum over the bytes."""
     sums = np.zeros(len(data) + 1, np.uint64)

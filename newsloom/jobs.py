@@ -127,11 +127,14 @@ def validate_feed(spark: SparkSession, folder: str, on_error: str = "null") -> D
 
 
 def current_records(spark: SparkSession, folder: str, lake_root: str | None = None) -> DataFrame:
-    """Each record's current version, written as decoded articles to a lake of their own."""
+    """Each record's current version, written as decoded articles to a lake of their own.
+
+    They take the place of what the lake held, so a second run leaves the same lake.
+    """
     run = new_run_folder(spark, "current")
     records.current_versions(lines(spark, folder)).write.parquet(f"{run}/versions")
     newest = spark.read.parquet(f"{run}/versions")
-    lake.write_lake(newest.select("file_name", "value"), lake_root or f"{run}/lake")
+    lake.write_lake(newest.select("file_name", "value"), lake_root or f"{run}/lake", replace=True)
     document = F.get(F.split("value", "\t", -1), 4).alias("document")
     return newest.select("record_id", "file_name", document, "versions", "copies")
 
@@ -421,17 +424,15 @@ def ingest_incremental(
     run_time: dt.datetime = DEFAULT_RUN_TIME,
     period: str = "daily",
     lake_root: str | None = None,
-    ledger_root: str | None = None,
     on_error: str = "null",
 ) -> DataFrame:
-    """Load the pending files into the lake and ledger given, or into new ones."""
+    """Load the pending files into the lake given, or into a new one."""
     run = new_run_folder(spark, "ingest")
     return ingest.ingest_incremental(
         spark,
         lines(spark, folder),
         tables.landed_files(spark, folder),
         lake_root or f"{run}/lake",
-        ledger_root or f"{run}/ledger",
         run_time,
         period=period,
         seed_ledger=tables.load_ledger(spark, folder),
@@ -446,16 +447,14 @@ def reload_days(
     last: dt.date | None = None,
     run_time: dt.datetime = DEFAULT_RUN_TIME,
     lake_root: str | None = None,
-    ledger_root: str | None = None,
 ) -> DataFrame:
-    """Load the landed files of these days again, into the lake and ledger given or new ones."""
+    """Load the landed files of these days again, into the lake given or a new one."""
     run = new_run_folder(spark, "reload")
     return ingest.reload_days(
         spark,
         lines(spark, folder),
         tables.landed_files(spark, folder),
         lake_root or f"{run}/lake",
-        ledger_root or f"{run}/ledger",
         run_time,
         first,
         last,
@@ -499,12 +498,11 @@ def refresh_lake(
     opener=None,
     landing: str | None = None,
     lake_root: str | None = None,
-    ledger_root: str | None = None,
 ) -> DataFrame:
     """One scheduled pass: acquire new archives, then load every unloaded landed file.
 
     Files fetched by this pass or an earlier one into ``landing`` are loaded with those of
-    the input tables. Give the same three folders to every pass.
+    the input tables. Give the same two folders to every pass.
     """
     run = new_run_folder(spark, "refresh")
     landing = landing or f"{run}/landing"
@@ -514,7 +512,6 @@ def refresh_lake(
         lines(spark, folder).unionByName(scan_feed(spark, landing)),
         tables.landed_files(spark, folder).unionByName(inventory.list_landing(spark, landing, FEED_GLOB)),
         lake_root or f"{run}/lake",
-        ledger_root or f"{run}/ledger",
         run_time,
         seed_ledger=tables.load_ledger(spark, folder),
     )
@@ -535,11 +532,7 @@ def _lake(spark: SparkSession, folder: str, period: str = "daily") -> str:
 
 
 def write_lake(spark: SparkSession, folder: str, period: str = "daily") -> DataFrame:
-    root = f"{new_run_folder(spark, 'lake')}/lake"
-    written = lake.write_lake(lines(spark, folder), root, period)
-    path = f"{root}/_written"
-    written.write.parquet(path)
-    return spark.read.parquet(path)
+    return lake.write_lake(lines(spark, folder), f"{new_run_folder(spark, 'lake')}/lake", period)
 
 
 def size_output(spark: SparkSession, folder: str, period: str = "daily") -> DataFrame:

@@ -167,7 +167,7 @@ def late_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:
         "file_name", stream_of(name).alias("stream"), day_of(name).alias("day"),
         F.col("modification_time").alias("landed_at"), parse_stamp(stamp_digits(name)).alias("stamp"),
     )
-    since = lambda start: F.expr(f"(unix_micros(landed_at) - unix_micros({start})) div 1000000")
+    since = lambda start: F.expr(f"floor((unix_micros(landed_at) - unix_micros({start})) / 1000000)")
     late = landed.join(loaded, ["stream", "day"]).where("landed_at > first_loaded")
     return late.select(
         "file_name", "stream", "day", "first_loaded", "landed_at",

@@ -1,41 +1,37 @@
 """The rerunnable batch load and the scheduled pass around it.
 
-``ingest_incremental`` loads every landed feed file that the ledger does not record yet:
-
-1. the pending files are fixed for the run by writing their inventory to the load's own
-   folder beside the lake's data, so files landing mid-run wait for the next run;
-2. their lines are decoded into that folder, and one ledger row per pending file (empty
-   files included, with 0 rows) is made from what was written;
-3. the load is published: its files move into the lake, then a new ledger version holds
-   the old rows and the new ones, one per file and stamp.
-
-A load that stopped before step 3 left no trace in the lake; one that stopped during it is
-finished by the next run. So every line is loaded once, and a second run on unchanged
-inputs finds nothing pending and changes nothing.
-
-``reload_days`` loads files again in the same way. Its load also holds a copy of the other
-rows of the days it touches, and the names of those days' present lake files. Publishing
-first moves these files out of the lake, into the load's folder ``replaced``, where they
-stay for going back.
+``ingest_incremental`` loads every landed feed file that the lake's ledger does not record yet:
+
+1. the list of pending files is fixed for the run, so files landing mid-run wait for the next;
+2. their lines are decoded into a new load, which no reader sees yet;
+3. one ledger row per pending file (empty files included, with 0 rows) is added to the
+   ledger, all in one file. With it the load becomes visible, whole and at once.
+
+A run that stops before step 3 leaves no trace for readers, and its files are still pending. So
+every line is loaded once, and a second run on unchanged inputs finds nothing pending and
+changes nothing. Nothing is moved or rewritten, so a pass costs what its new files cost.
+
+``reload_days`` loads files again. It writes a new version of the ledger, in which their new
+rows stand and their earlier ones no longer count. ``undo_loads`` brings those back.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.stamps import day_of, stream_of, utc_time
 from newsloom.operators.aggregate import rows_per_file
 from newsloom.operators.ledger import build_ledger, dedupe_ledger, pending_files
 from newsloom.operators.records import validate_feed
-from newsloom.plans.lake import LAKE_PARTITIONS, partition_columns, write_lake
-from newsloom.schemas import LAKE_DDL, LEDGER_COLUMNS, LEDGER_SCHEMA
+from newsloom.plans.lake import start_ledger, write_lines
+from newsloom.schemas import LEDGER_COLUMNS, LEDGER_SCHEMA
 from newsloom.sources.inventory import feed_files, file_inventory
-from newsloom.sources.lake import PARTITION_DDL, scan_lake
-from newsloom.sources.ledger import current_version, read_ledger, write_ledger_version
-from newsloom.sources.storage import child_folders, data_files, exists, make_folder, mark, move_file, move_files, version_name
+from newsloom.sources.lake import ledger_of, scan_lake, scan_loads
+from newsloom.sources.ledger import append_rows, current_version, read_ledger, stored_ledger, stored_rows, write_ledger_version
+from newsloom.sources.storage import cut_lineage, version_name
 
 
 def new_ledger_rows(pending_inventory: DataFrame, articles: DataFrame, run_time: dt.datetime) -> DataFrame:
@@ -63,12 +59,10 @@ def append_ledger(spark: SparkSession, root: str, rows: DataFrame, seed: DataFra
     On the first run the ledger starts from ``seed`` (an earlier ledger), if given.
     Returns the ledger after the append.
     """
-    version = current_version(spark, root)
-    if version is None:
-        start = seed if seed is not None else spark.createDataFrame([], LEDGER_SCHEMA)
-        version = write_ledger_version(start, root)
-    rows.select(*LEDGER_COLUMNS).write.mode("append").parquet(version)
-    return spark.read.schema(LEDGER_SCHEMA).parquet(version)
+    if current_version(spark, root) is None:
+        write_ledger_version(seed if seed is not None else read_ledger(spark, root), root)
+    append_rows(rows, root)
+    return read_ledger(spark, root)
 
 
 def compact_ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -77,47 +71,24 @@ def compact_ledger(spark: SparkSession, root: str) -> DataFrame:
     The result is written as a new version and becomes current only when its write
     commits; the version being read is left as it is.
     """
-    path = write_ledger_version(dedupe_ledger(read_ledger(spark, root)), root)
-    return spark.read.schema(LEDGER_SCHEMA).parquet(path)
+    write_ledger_version(dedupe_ledger(read_ledger(spark, root)), root)
+    return read_ledger(spark, root)
 
 
-LOADS = "_loads"
 FILE_COLUMNS = ["path", "file_name", "length", "modification_time"]
 
 
-def present_ledger(spark: SparkSession, root: str, seed: DataFrame | None) -> DataFrame:
-    """The current ledger, or the one that a new root starts from."""
-    if current_version(spark, root) is None and seed is not None:
-        return seed
-    return read_ledger(spark, root)
-
+def load_files(lines: DataFrame, files: DataFrame, lake_root: str, run_time: dt.datetime, period: str = "daily") -> tuple[DataFrame, DataFrame]:
+    """Decode the lines of these files into the lake, not yet visible.
 
-def publish_load(spark: SparkSession, load: str, lake_root: str, ledger_root: str, seed_ledger: DataFrame | None) -> None:
-    """Move a finished load's files into the lake and its rows into the ledger; can be repeated."""
-    reload, name = exists(spark, f"{load}/outdated"), load.rsplit("=", 1)[-1]
-    if reload:
-        for (path,) in spark.read.parquet(f"{load}/outdated").collect():
-            if exists(spark, f"{lake_root}/{path}"):
-                make_folder(spark, f"{load}/replaced/{path.rpartition('/')[0]}")
-                move_file(spark, f"{lake_root}/{path}", f"{load}/replaced/{path}")
-        move_files(spark, f"{load}/others", lake_root, f"{name}-others")
-    move_files(spark, f"{load}/rows", lake_root, name)
-    rows = spark.read.schema(LEDGER_SCHEMA).parquet(f"{load}/ledger")
-    if reload:
-        others = pending_files(present_ledger(spark, ledger_root, seed_ledger), rows)
-        write_ledger_version(others.unionByName(rows), ledger_root)
-    else:
-        append_ledger(spark, ledger_root, rows, seed=seed_ledger)
-        compact_ledger(spark, ledger_root)
-    mark(spark, f"{load}/_PUBLISHED")
-
-
-def finish_loads(spark: SparkSession, lake_root: str, ledger_root: str, seed_ledger: DataFrame | None = None) -> None:
-    """Publish loads that were complete when an earlier run stopped."""
-    for name in child_folders(spark, f"{lake_root}/{LOADS}"):
-        load = f"{lake_root}/{LOADS}/{name}"
-        if exists(spark, f"{load}/ledger/_SUCCESS") and not exists(spark, f"{load}/_PUBLISHED"):
-            publish_load(spark, load, lake_root, ledger_root, seed_ledger)
+    Returns their ledger rows, which name the load, and the lake rows of every file.
+    """
+    written = cut_lineage(write_lines(lines_of(lines, files), lake_root, period))
+    loads = [r["load"] for r in written.select("load").distinct().collect()]
+    held = written.select(F.col("source_file").alias("file_name"), "load", F.col("rows").alias("lake_rows"))
+    rows = scan_loads(files.sparkSession, lake_root, loads).join(held.select("load", F.col("file_name").alias("source_file")), ["load", "source_file"], "left_semi")
+    ledger = new_ledger_rows(file_inventory(files), rows, run_time)
+    return cut_lineage(ledger.join(held.select("file_name", "load"), "file_name", "left")), held
 
 
 def ingest_incremental(
@@ -125,34 +96,29 @@ def ingest_incremental(
     lines: DataFrame,
     listing: DataFrame,
     lake_root: str,
-    ledger_root: str,
     run_time: dt.datetime,
     period: str = "daily",
     seed_ledger: DataFrame | None = None,
     on_error: str = "null",
 ) -> DataFrame:
-    """Load unseen landed feed files into the lake and ledger; return the new ledger rows.
+    """Load unseen landed feed files into the lake and its ledger; return the new ledger rows.
 
     ``lines`` holds ``(file_name, value)`` for landed files (for example from
-    ``newsloom.sources.feed.scan_feed``), ``listing`` the landing folder listing. With
-    ``on_error='fail'`` a value that cannot be decoded stops the load before it writes.
+    ``newsloom.sources.feed.scan_feed``), ``listing`` the landing folder listing. A new lake's
+    ledger starts from ``seed_ledger``. With ``on_error='fail'`` a value that cannot be
+    decoded stops the load before it writes.
     """
-    finish_loads(spark, lake_root, ledger_root, seed_ledger)
-    unseen = pending_files(feed_files(listing), present_ledger(spark, ledger_root, seed_ledger)).select(*FILE_COLUMNS)
+    known = current_version(spark, ledger_of(lake_root)) is not None or seed_ledger is None
+    done = read_ledger(spark, ledger_of(lake_root)) if known else seed_ledger
+    pending = cut_lineage(pending_files(feed_files(listing), done).select(*FILE_COLUMNS))
     if on_error != "null":
-        validate_feed(lines_of(lines, unseen), on_error)
-
-    load = f"{lake_root}/{LOADS}/{version_name()}"
-    unseen.write.parquet(f"{load}/pending")
-    pending = spark.read.parquet(f"{load}/pending")
+        validate_feed(lines_of(lines, pending), on_error)
+    start_ledger(spark, lake_root, seed_ledger)
     if pending.isEmpty():
         return spark.createDataFrame([], LEDGER_SCHEMA)
-
-    write_lake(lines_of(lines, pending), f"{load}/rows", period)
-    written = scan_lake(spark, f"{load}/rows")
-    new_ledger_rows(file_inventory(pending), written, run_time).write.parquet(f"{load}/ledger")
-    publish_load(spark, load, lake_root, ledger_root, seed_ledger)
-    return spark.read.schema(LEDGER_SCHEMA).parquet(f"{load}/ledger")
+    rows, _ = load_files(lines, pending, lake_root, run_time, period)
+    append_rows(rows, ledger_of(lake_root))
+    return rows.select(*LEDGER_COLUMNS)
 
 
 def reload_days(
@@ -160,7 +126,6 @@ def reload_days(
     lines: DataFrame,
     listing: DataFrame,
     lake_root: str,
-    ledger_root: str,
     run_time: dt.datetime,
     first: dt.date | None = None,
     last: dt.date | None = None,
@@ -171,52 +136,63 @@ def reload_days(
     Rows of other files stay, also of files that are no longer landed. Returns one row per
     file loaded, with its rows in the ledger before and in the lake now.
     """
-    finish_loads(spark, lake_root, ledger_root, seed_ledger)
-    load = f"{lake_root}/{LOADS}/{version_name()}"
+    start_ledger(spark, lake_root, seed_ledger)
     day = day_of(F.col("file_name"))
     chosen = feed_files(listing)
     if first:
         chosen = chosen.where(day >= F.lit(first))
     if last:
         chosen = chosen.where(day <= F.lit(last))
-    chosen.select(*FILE_COLUMNS).write.parquet(f"{load}/pending")
-    files = spark.read.parquet(f"{load}/pending")
-
-    days = files.select(*partition_columns(F.col("file_name"))).distinct().collect()
-    folders = ["/".join(f"{k}={v}" for k, v in zip(LAKE_PARTITIONS, d)) for d in days]
-    outdated = [f"{folder}/{path}" for folder in folders for path in data_files(spark, f"{lake_root}/{folder}")]
-    if outdated:
-        reader = spark.read.schema(f"{LAKE_DDL}, {PARTITION_DDL}").option("basePath", lake_root)
-        old = reader.parquet(*(f"{lake_root}/{path}" for path in outdated))
-        others = old.join(files.select(F.col("file_name").alias("source_file")), "source_file", "left_anti")
-        others.write.partitionBy(*LAKE_PARTITIONS).parquet(f"{load}/others")
-    spark.createDataFrame([(path,) for path in outdated], "path string").write.parquet(f"{load}/outdated")
-
-    write_lake(lines_of(lines, files), f"{load}/rows")
-    written = scan_lake(spark, f"{load}/rows")
+    files = cut_lineage(chosen.select(*FILE_COLUMNS))
+    old = stored_ledger(spark, ledger_of(lake_root))
     latest = F.max(F.struct("etl_timestamp", "total_rows"))["total_rows"].alias("previous_rows")
-    before = present_ledger(spark, ledger_root, seed_ledger).groupBy("file_name").agg(latest)
-    now = written.groupBy(F.col("source_file").alias("file_name")).agg(F.count("*").alias("lake_rows"))
-    report = files.join(before, "file_name", "left").join(now, "file_name", "left")
-    report.select(
+    before = cut_lineage(old.where("current").groupBy("file_name").agg(latest))
+
+    rows, held = load_files(lines, files, lake_root, run_time)
+    again = files.select("file_name", F.lit(True).alias("again"))
+    replaced = old.join(again, "file_name", "left").withColumn("current", F.col("current") & F.col("again").isNull())
+    write_ledger_version(stored_rows(replaced).unionByName(stored_rows(rows)), ledger_of(lake_root))
+    report = files.join(before, "file_name", "left").join(held, "file_name", "left")
+    return report.select(
         "file_name",
         stream_of(F.col("file_name")).alias("stream"),
         day.alias("day"),
         "previous_rows",
         F.coalesce("lake_rows", F.lit(0)).cast("bigint").alias("lake_rows"),
         utc_time(run_time).alias("etl_timestamp"),
-    ).write.parquet(f"{load}/report")
-    new_ledger_rows(file_inventory(files), written, run_time).write.parquet(f"{load}/ledger")
-    publish_load(spark, load, lake_root, ledger_root, seed_ledger)
-    return spark.read.parquet(f"{load}/report")
+    )
+
+
+def undo_loads(spark: SparkSession, lake_root: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Take back all loads made from ``start`` until before ``end``.
+
+    A file's latest remaining load counts again; a file without one is no longer loaded. All
+    this is one new version of the ledger, so readers see the undo whole or not at all.
+    Returns one row per file with a load taken back.
+    """
+    stored = cut_lineage(stored_ledger(spark, ledger_of(lake_root)))
+    undone = F.coalesce((F.col("etl_timestamp") >= utc_time(start)) & (F.col("etl_timestamp") < utc_time(end)), F.lit(False))
+    touched = cut_lineage(stored.where(undone).groupBy("file_name").agg(F.count("*").alias("loads_undone")))
+    kind = "file_name string, loads_undone bigint, current_load timestamp, lake_rows bigint"
+    if touched.isEmpty():
+        return spark.createDataFrame([], kind)
+    newest = Window.partitionBy("file_name").orderBy(F.desc("etl_timestamp"), F.desc("total_rows"), F.desc("load"))
+    left = stored.where(~undone).join(touched, "file_name", "left")
+    back = F.when(F.col("loads_undone").isNull(), F.col("current")).otherwise(F.row_number().over(newest) == 1)
+    write_ledger_version(left.withColumn("current", back), ledger_of(lake_root))
+
+    now = stored_ledger(spark, ledger_of(lake_root)).where("current").groupBy("file_name").agg(F.max("etl_timestamp").alias("current_load"))
+    rows = scan_lake(spark, lake_root).groupBy(F.col("source_file").alias("file_name")).agg(F.count("*").alias("lake_rows"))
+    report = touched.join(now, "file_name", "left").join(rows, "file_name", "left")
+    return report.select("file_name", "loads_undone", "current_load", F.coalesce("lake_rows", F.lit(0)).cast("bigint").alias("lake_rows"))
 
 
 def write_inventory(spark: SparkSession, listing: DataFrame, target: str) -> DataFrame:
     """Replace the single-file snapshot of the landing inventory under ``target``.
 
     Each snapshot is a new version; the newest one that was written whole is current, so a
-    crash leaves the old one in place. With no landed feed file nothing is written and the old snapshot stays. The snapshot
-    holds one row per feed file, so one file is the natural size for it.
+    crash leaves the old one in place. With no landed feed file nothing is written and the old
+    snapshot stays. It holds one row per feed file, so one file is the natural size for it.
     """
     inventory = file_inventory(listing)
     if inventory.isEmpty():

@@ -1,9 +1,13 @@
 """Reading the article lake.
 
-The lake is Parquet under ``<root>/version=<eng|translingual>/year=<y>/month=<m>/day=<d>/``.
-Stream and day come from the feed file's name, never from the record, and every row keeps
-``source_file``, the base name of the feed file it was decoded from. Filters on the
-partition columns prune folders before any file is opened.
+The lake is Parquet under ``<root>/load=<id>/version=<eng|translingual>/year=<y>/month=<m>/day=<d>/``.
+Each load has a folder of its own. Stream and day come from the feed file's name, never from
+the record, and every row keeps ``source_file``, the base name of the feed file it was decoded
+from. Filters on the partition columns prune folders before any file is opened.
+
+The ledger in ``<root>/_ledger`` says which load holds each file's rows. Readers follow it, so
+a load appears at once when its ledger rows do, however many files it has, and nothing is ever
+moved. Data of loads that broke off or were replaced is not read.
 """
 
 from __future__ import annotations
@@ -14,17 +18,54 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.schemas import LAKE_DDL
+from newsloom.sources.ledger import stored_ledger
 
 PARTITION_DDL = "version string, year int, month int, day int"
+STORED_DDL = f"{LAKE_DDL}, load string, {PARTITION_DDL}"
+
+
+def ledger_of(root: str) -> str:
+    return f"{root}/_ledger"
 
 
 def lake_day(prefix: str = "") -> Column:
     return F.make_date(F.col(f"{prefix}year"), F.col(f"{prefix}month"), F.col(f"{prefix}day"))
 
 
+def scan_loads(spark: SparkSession, root: str, loads: list[str], places: bool = False) -> DataFrame:
+    """All rows of these loads; ``places`` adds each row's data file and its number there."""
+    if not loads:
+        rows = spark.createDataFrame([], f"{STORED_DDL}, file string, place long")
+        return rows if places else rows.drop("file", "place")
+    rows = spark.read.schema(STORED_DDL).option("basePath", root).parquet(*(f"{root}/load={load}" for load in loads))
+    return rows.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place")) if places else rows
+
+
+def only_current(rows: DataFrame, ledger: DataFrame, file_column: str = "source_file") -> DataFrame:
+    """Leave out rows of files that a load holds but that later loads replaced."""
+    pairs = ledger.where("load IS NOT NULL").groupBy("load", F.col("file_name").alias(file_column))
+    replaced = pairs.agg(F.max("current").alias("current")).where("NOT current")
+    return rows.join(replaced, ["load", file_column], "left_anti")
+
+
+def valid_rows(spark: SparkSession, root: str, places: bool = False) -> DataFrame:
+    """The lake's rows with the load that holds them.
+
+    The names of the valid loads go to the scan as plain paths; merging the lake's files
+    (``newsloom.plans.upkeep``) keeps them few. Files replaced within a valid load are
+    usually none, and are filtered out only if there are some.
+    """
+    ledger = stored_ledger(spark, ledger_of(root))
+    by_load = ledger.where("load IS NOT NULL").groupBy("load").agg(F.max("current").alias("valid"), F.min("current").alias("whole")).where("valid")
+    loads = by_load.collect()
+    rows = scan_loads(spark, root, [r["load"] for r in loads], places)
+    partly = [r["load"] for r in loads if not r["whole"]]
+    return only_current(rows, ledger.where(F.col("load").isin(partly))).select(*rows.columns) if partly else rows
+
+
 def scan_lake(spark: SparkSession, root: str) -> DataFrame:
     """All lake rows with the partition columns, read with the fixed lake schema."""
-    return spark.read.schema(f"{LAKE_DDL}, {PARTITION_DDL}").parquet(root)
+    return valid_rows(spark, root).drop("load")
 
 
 def _day_key(day: dt.date) -> int:

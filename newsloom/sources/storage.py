@@ -61,43 +61,6 @@ def version_name() -> str:
     return f"v={stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def data_files(spark: SparkSession, folder: str) -> list[str]:
-    """Paths of the data files under ``folder``, relative to it (none if it does not exist)."""
-    fs, root = _fs_path(spark, folder)
-    if not fs.exists(root):
-        return []
-    top, listed, files = fs.makeQualified(root).toString(), fs.listFiles(root, True), []
-    while listed.hasNext():
-        path = listed.next().getPath()
-        if not path.getName().startswith(("_", ".")):
-            files.append(path.toString()[len(top) + 1 :])
-    return files
-
-
-def move_files(spark: SparkSession, source: str, target: str, prefix: str) -> None:
-    """Move every data file under ``source`` to the same place under ``target``.
-
-    The new name is the old one after ``prefix``, so a move that was cut short can simply
-    be started again: what has moved already is no longer found.
-    """
-    for path in data_files(spark, source):
-        folder, _, name = path.rpartition("/")
-        make_folder(spark, f"{target}/{folder}" if folder else target)
-        move_file(spark, f"{source}/{path}", f"{target}/{folder}/{prefix}-{name}")
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     fs, p = _fs_path(spark, path)
     fs.mkdirs(p)
-
-
-def move_file(spark: SparkSession, source: str, target: str) -> None:
-    fs, path = _fs_path(spark, source)
-    if not fs.rename(path, _fs_path(spark, target)[1]):
-        raise OSError(f"could not move {source} to {target}")
-
-
-def mark(spark: SparkSession, path: str) -> None:
-    """Create an empty file."""
-    fs, p = _fs_path(spark, path)
-    fs.create(p, True).close()

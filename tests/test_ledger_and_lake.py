@@ -12,10 +12,10 @@ import pytest
 
 from newsloom import jobs
 from newsloom.operators import ledger
-from newsloom.plans import lake
+from newsloom.plans import ingest, lake
 from newsloom.sources import lake as lake_source
 from newsloom.sources import ledger as ledger_store
-from newsloom.sources import storage, tables
+from newsloom.sources import tables
 from newsloom.streaming import ingest as stream_ingest
 
 UTC = dt.timezone.utc
@@ -122,16 +122,25 @@ def test_plan_batches_periods(spark):
         ledger.plan_batches(pending, "weekly")
 
 
-def _lake_rows(spark, root):
-    return spark.read.parquet(root).count()
+def files_in(spark, root):
+    """Visible lake rows of every feed file."""
+    return collections.Counter(r[0] for r in lake_source.scan_lake(spark, root).select("source_file").collect())
 
 
-@pytest.mark.parametrize("stop_after", [None, 0, 1])
-def test_ingest_loads_each_line_once(spark, data_dir, tmp_path, monkeypatch, stop_after):
+def ledger_in(spark, root):
+    return ledger_store.read_ledger(spark, lake_source.ledger_of(root)).collect()
+
+
+def fail(*_, **__):
+    raise OSError("stopped")
+
+
+@pytest.mark.parametrize("stop_at", [None, "write_lines", "append_rows"])
+def test_ingest_loads_each_line_once(spark, data_dir, tmp_path, monkeypatch, stop_at):
     folder = os.path.join(data_dir, "sf0.1")
     run_time = dt.datetime(2025, 1, 1, 12, 0, 0, 500000, tzinfo=UTC)
-    lake_root, ledger_root = str(tmp_path / "lake"), str(tmp_path / "ledger")
-    load = lambda: jobs.ingest_incremental(spark, folder, run_time, lake_root=lake_root, ledger_root=ledger_root).collect()
+    lake_root = str(tmp_path / "lake")
+    load = lambda: jobs.ingest_incremental(spark, folder, run_time, lake_root=lake_root).collect()
 
     landed = {p.rsplit("/", 1)[-1] for p in pd.read_parquet(os.path.join(folder, "landed_files.parquet"))["path"]}
     loaded = set(pd.read_parquet(os.path.join(folder, "load_ledger.parquet"))["file_name"])
@@ -139,28 +148,18 @@ def test_ingest_loads_each_line_once(spark, data_dir, tmp_path, monkeypatch, sto
     feed = pd.read_parquet(os.path.join(folder, "feed_lines.parquet"))
     want = collections.Counter(n for n in feed["file_name"] if n in pending)
 
-    if stop_after is None:
-        rows = load()
-        assert {r["file_name"] for r in rows} == pending
-        assert all(r["etl_timestamp"] == dt.datetime(2025, 1, 1, 12, 0, 0) for r in rows)
-    else:  # the run dies while its files move into the lake
-        move, moved = storage.move_file, []
-
-        def fail_later(*args):
-            if len(moved) == stop_after:
-                raise OSError("stopped")
-            moved.append(args)
-            move(*args)
-
-        monkeypatch.setattr(storage, "move_file", fail_later)
-        with pytest.raises(OSError):
+    if stop_at:  # the run dies before the load is visible
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(ingest, stop_at, fail)
             load()
-        monkeypatch.setattr(storage, "move_file", move)
-    for _ in range(2):
-        assert load() == []
-        assert collections.Counter(r[0] for r in spark.read.parquet(lake_root).select("source_file").collect()) == want
-        current = ledger_store.read_ledger(spark, ledger_root).collect()
-        assert len(current) == len({(r["file_name"], r["gkg_timestamp"]) for r in current}) and {r["file_name"] for r in current} == pending | loaded
+        assert not files_in(spark, lake_root) and {r["file_name"] for r in ledger_in(spark, lake_root)} == loaded
+    rows = load()
+    assert {r["file_name"] for r in rows} == pending
+    assert all(r["etl_timestamp"] == dt.datetime(2025, 1, 1, 12, 0, 0) for r in rows)
+    assert load() == []
+    assert files_in(spark, lake_root) == want
+    current = ledger_in(spark, lake_root)
+    assert len(current) == len({(r["file_name"], r["gkg_timestamp"]) for r in current}) and {r["file_name"] for r in current} == pending | loaded
 
 
 def test_refresh_loads_what_it_fetched(spark, data_dir, tmp_path):
@@ -175,7 +174,7 @@ def test_refresh_loads_what_it_fetched(spark, data_dir, tmp_path):
             archive.writestr(name, "made up for the test\n" * 3)
         return io.BytesIO(buffer.getvalue())
 
-    roots = {k: str(tmp_path / k) for k in ("landing", "lake_root", "ledger_root")}
+    roots = {k: str(tmp_path / k) for k in ("landing", "lake_root")}
     wanted = {r["gkg_url"].rsplit("/", 1)[-1][:-4] for r in jobs.new_urls(spark, folder).collect()}
     fetched = {n for n in wanted if not n.startswith("20240101")}
     pending = {r["file_name"] for r in jobs.pending_files(spark, folder).collect()}
@@ -183,11 +182,10 @@ def test_refresh_loads_what_it_fetched(spark, data_dir, tmp_path):
     assert fetched and set(rows) == fetched | pending
     counts = dict(map(tuple, spark.read.parquet(roots["landing"] + "/_counts").collect()))
     assert counts["new_urls"] == len(wanted)
-    lake_rows = spark.read.parquet(roots["lake_root"])
-    got = collections.Counter(r[0] for r in lake_rows.select("source_file").collect())
+    got = files_in(spark, roots["lake_root"])
     assert all(got[n] == 3 for n in fetched)
     assert jobs.refresh_lake(spark, folder, opener=publish, **roots).collect() == []
-    assert collections.Counter(r[0] for r in spark.read.parquet(roots["lake_root"]).select("source_file").collect()) == got
+    assert files_in(spark, roots["lake_root"]) == got
 
 
 def test_stream_loads_files_with_old_times(spark, tmp_path):
@@ -240,15 +238,22 @@ def test_size_output_laws(spark, data_dir, tmp_path):
                 assert r["files"] <= len(batches[(r["stream"], r["day"])])
 
 
-def test_large_days_get_more_writers(spark, tmp_path):
-    # lines made up for the test
-    lines = spark.range(400_000).selectExpr("if(id < 390000, '20240301000000.gkg.csv', '20240302000000.gkg.csv') file_name", "concat('line ', id) value")
-    rows = {r["day"].day: r for r in lake.size_output(spark, lines, str(tmp_path / "lake"), "daily").collect()}
-    assert (rows[1]["rows"], rows[2]["rows"]) == (390_000, 10_000)
-    assert lake.daily_writers(390_000) == 14  # some may share a task, and so a file
-    assert 13 <= rows[1]["files"] <= 18 and rows[1]["max_file_rows"] <= 30_000
-    for n in (0, 1, 150_000, 3_000_000, 50_000_000, 10**9):
-        assert 5 <= lake.daily_writers(n) <= 5 + n // 30_000
+def test_large_days_are_written_in_full_files(spark, tmp_path):
+    # lines made up for the test; 250,000 of the first day are equal
+    lines = spark.range(400_000).selectExpr("if(id < 390000, '20240301000000.gkg.csv', '20240302000000.gkg.csv') file_name", "concat('line ', if(id < 250000, 0, id)) value")
+    spread = lines.repartition(60)
+    for place, merging in enumerate((False, True)):
+        if merging:  # writers that leave a file each
+            spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
+        try:
+            rows = {r["day"].day: r for r in lake.size_output(spark, spread, str(tmp_path / str(place)), "daily").collect()}
+        finally:
+            spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        assert (rows[1]["rows"], rows[2]["rows"]) == (390_000, 10_000)
+        for r in rows.values():
+            assert r["files"] <= 5 + r["rows"] // 30_000 and r["max_file_rows"] <= 30_000
+        if merging:
+            assert rows[1]["files"] == 13
 
 
 def test_ledger_report_totals_and_snapshot(spark, folder):

@@ -10,7 +10,10 @@ import pytest
 
 from newsloom import jobs
 from newsloom.operators import network, records
+from newsloom.plans import ingest, lake
+from newsloom.sources import lake as lake_source
 from newsloom.sources import ledger as ledger_store
+from newsloom.sources import tables
 from plain_decoder import decode_line, to_int, to_time
 
 
@@ -166,19 +169,15 @@ def test_validate_feed(spark, case):
 def test_strict_mode_stops_before_writing(spark, data_dir, tmp_path):
     folder = os.path.join(data_dir, "sf0.1")
     with pytest.raises(ValueError, match="gkg.csv: unreadable value in field"):
-        jobs.ingest_incremental(spark, folder, lake_root=str(tmp_path / "lake"), ledger_root=str(tmp_path / "ledger"), on_error="fail")
+        jobs.ingest_incremental(spark, folder, lake_root=str(tmp_path / "lake"), on_error="fail")
     assert not list(tmp_path.iterdir())
     good = spark.createDataFrame([("20240301000000.gkg.csv", "corrupt line made up for the test")], "file_name string, value string")
     assert records.validate_feed(good, "fail").collect() == []
 
 
-@pytest.mark.parametrize("stop_after", [None, 1, 4])
-def test_reload_replaces_only_its_files(spark, data_dir, tmp_path, monkeypatch, stop_after):
-    from newsloom.plans import ingest, lake
-    from newsloom.sources import storage, tables
-
-    folder = os.path.join(data_dir, "sf0.01")
-    roots = {k: str(tmp_path / k) for k in ("lake_root", "ledger_root")}
+@pytest.mark.parametrize("stop", [False, True])
+def test_reload_replaces_only_its_files(spark, data_dir, tmp_path, monkeypatch, stop):
+    folder, root = os.path.join(data_dir, "sf0.01"), str(tmp_path / "lake")
     feed = tables.feed_lines(spark, folder)
     landed = {r[0].rsplit("/", 1)[-1] for r in tables.landed_files(spark, folder).select("path").collect()}
     counts = collections.Counter(r[0] for r in feed.select("file_name").collect())
@@ -187,34 +186,23 @@ def test_reload_replaces_only_its_files(spark, data_dir, tmp_path, monkeypatch,
     # the lake holds every line twice, and a file that is no longer landed (made up for the test)
     gone = f"{first:%Y%m%d}000001.gkg.csv"
     extra = spark.createDataFrame([(gone, "line")], "file_name string, value string")
-    lake.write_lake(feed.union(feed).union(extra), roots["lake_root"])
+    lake.write_lake(feed.union(feed).union(extra), root)
     chosen = {n for n in landed if n.endswith(".gkg.csv") and first <= day(n) <= last}
-    want = {n: c if n in chosen else 2 * c for n, c in counts.items()} | {gone: 1}
-
-    load = lambda: {r["file_name"]: r for r in jobs.reload_days(spark, folder, first, last, **roots).collect()}
-    if stop_after is not None:  # the run dies while files move
-        move, moved = storage.move_file, []
-
-        def fail_later(*args):
-            if len(moved) == stop_after:
-                raise OSError("stopped")
-            moved.append(args)
-            move(*args)
+    had = {n: 2 * c for n, c in counts.items()} | {gone: 1}
 
-        for module in (storage, ingest):
-            monkeypatch.setattr(module, "move_file", fail_later)
-        with pytest.raises(OSError):
+    load = lambda: {r["file_name"]: r for r in jobs.reload_days(spark, folder, first, last, lake_root=root).collect()}
+    held = lambda: collections.Counter(r[0] for r in lake_source.scan_lake(spark, root).select("source_file").collect())
+    if stop:  # the run dies before the new rows are visible
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(ingest, "write_ledger_version", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
             load()
-        for module in (storage, ingest):
-            monkeypatch.setattr(module, "move_file", move)
+        assert held() == had
     for _ in range(2):
         rows = load()
         assert {n: r["lake_rows"] for n, r in rows.items()} == {n: counts[n] for n in chosen}
-        got = collections.Counter(r[0] for r in spark.read.parquet(roots["lake_root"]).select("source_file").collect())
-        assert got == want
-    old = collections.Counter(r[0] for r in tables.load_ledger(spark, folder).select("file_name").collect())
-    now = collections.Counter(r[0] for r in ledger_store.read_ledger(spark, roots["ledger_root"]).select("file_name").collect())
-    assert now == {n: c for n, c in old.items() if n not in chosen} | dict.fromkeys(chosen, 1)
+        assert held() == had | {n: counts[n] for n in chosen if n in counts}
+    now = {r["file_name"]: r["etl_timestamp"] for r in ledger_store.read_ledger(spark, lake_source.ledger_of(root)).collect()}
+    assert set(now) == set(had) | chosen and {n for n, t in now.items() if t == dt.datetime(2025, 1, 1)} == chosen
 
 
 def test_reload_of_all_days_starts_a_lake(spark, data_dir):

@@ -15,17 +15,18 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.stamps import is_translated, parse_stamp, stamp_digits, utc_day, utc_time
-from newsloom.operators import acquire, aggregate, decode, ledger, network, news, records, search
-from newsloom.plans import ingest, lake
+from newsloom.operators import acquire, aggregate, decode, ledger, names, network, news, places, records, search
+from newsloom.plans import ingest, lake, mentions, summaries, upkeep
 from newsloom.sources import codebook, inventory, manifest, tables
 from newsloom.sources import lake as lake_source
 from newsloom.sources import ledger as ledger_source
 from newsloom.sources.feed import FEED_GLOB, scan_feed
-from newsloom.sources.storage import make_folder, new_run_folder
+from newsloom.sources.storage import cut_lineage, make_folder, new_run_folder
+from newsloom.streaming import slots
 
 # Clock used when a job that stamps its output is given no run time.
 DEFAULT_RUN_TIME = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
@@ -195,26 +196,43 @@ def gcam_max_score_named(spark: SparkSession, folder: str) -> DataFrame:
     return aggregate.gcam_max_score_named(articles(spark, folder), tables.dimension_codebook(spark, folder))
 
 
+def _mentioning(
+    spark: SparkSession, folder: str, lake_root: str | None, column: str, values: Sequence[str]
+) -> DataFrame:
+    """Articles that may hold one of the values in a column, from the lake if one is given.
+
+    There the mention index names the data files to open.
+    """
+    return mentions.rows_mentioning(spark, lake_root, column, values) if lake_root else _any_of(spark, folder, values)
+
+
 def search_persons(
-    spark: SparkSession, folder: str, names: Sequence[str] = (EXAMPLE_PERSON_V1,), which: str = "v1"
+    spark: SparkSession, folder: str, names: Sequence[str] = (EXAMPLE_PERSON_V1,), which: str = "v1", lake_root: str | None = None
 ) -> DataFrame:
-    return search.search_persons(_any_of(spark, folder, names), names, which)
+    column = "V1Persons" if which == "v1" else "V2Persons"
+    return search.search_persons(_mentioning(spark, folder, lake_root, column, names), names, which)
 
 
-def search_counts(spark: SparkSession, folder: str, place: str = EXAMPLE_PLACE) -> DataFrame:
-    return search.search_counts(articles(spark, folder, place), place)
+def search_counts(spark: SparkSession, folder: str, place: str = EXAMPLE_PLACE, lake_root: str | None = None) -> DataFrame:
+    return search.search_counts(_mentioning(spark, folder, lake_root, "V1Counts", [place]), place)
 
 
-def search_themes(spark: SparkSession, folder: str, theme: str = EXAMPLE_THEME, which: str = "v1") -> DataFrame:
-    return search.search_themes(articles(spark, folder, theme), theme, which)
+def search_themes(
+    spark: SparkSession, folder: str, theme: str = EXAMPLE_THEME, which: str = "v1", lake_root: str | None = None
+) -> DataFrame:
+    column = "V1Themes" if which == "v1" else "V2EnhancedThemes"
+    return search.search_themes(_mentioning(spark, folder, lake_root, column, [theme]), theme, which)
 
 
-def search_orgs(spark: SparkSession, folder: str, org: str = EXAMPLE_ORG_V1, which: str = "v1") -> DataFrame:
-    return search.search_orgs(articles(spark, folder, org), org, which)
+def search_orgs(
+    spark: SparkSession, folder: str, org: str = EXAMPLE_ORG_V1, which: str = "v1", lake_root: str | None = None
+) -> DataFrame:
+    column = "V1Orgs" if which == "v1" else "V2Orgs"
+    return search.search_orgs(_mentioning(spark, folder, lake_root, column, [org]), org, which)
 
 
-def search_locations(spark: SparkSession, folder: str, place: str = EXAMPLE_PLACE) -> DataFrame:
-    return search.search_locations(articles(spark, folder, place), place)
+def search_locations(spark: SparkSession, folder: str, place: str = EXAMPLE_PLACE, lake_root: str | None = None) -> DataFrame:
+    return search.search_locations(_mentioning(spark, folder, lake_root, "V2Locations", [place]), place)
 
 
 def search_co_mentions(
@@ -222,8 +240,13 @@ def search_co_mentions(
     folder: str,
     places: Sequence[str] = (EXAMPLE_PLACE,),
     name: str = EXAMPLE_PERSON_V2,
+    lake_root: str | None = None,
 ) -> DataFrame:
-    return search.search_co_mentions(articles(spark, folder, name, *places), places, name)
+    if lake_root:
+        rows = mentions.rows_mentioning(spark, lake_root, "V21AllNames", [name])
+    else:
+        rows = articles(spark, folder, name, *places)
+    return search.search_co_mentions(rows, places, name)
 
 
 def search_media(spark: SparkSession, folder: str, url: str = EXAMPLE_IMAGE, field: str = "share") -> DataFrame:
@@ -234,8 +257,8 @@ def search_quotes(spark: SparkSession, folder: str, quote: str = EXAMPLE_QUOTE)
     return search.search_quotes(articles(spark, folder, quote), quote)
 
 
-def search_names(spark: SparkSession, folder: str, name: str = EXAMPLE_PERSON_V2) -> DataFrame:
-    return search.search_names(articles(spark, folder, name), name)
+def search_names(spark: SparkSession, folder: str, name: str = EXAMPLE_PERSON_V2, lake_root: str | None = None) -> DataFrame:
+    return search.search_names(_mentioning(spark, folder, lake_root, "V21AllNames", [name]), name)
 
 
 def search_amounts(spark: SparkSession, folder: str, obj: str = EXAMPLE_OBJECT) -> DataFrame:
@@ -274,6 +297,22 @@ def trace_quotes(spark: SparkSession, folder: str) -> DataFrame:
     return news.trace_quotes(articles(spark, folder))
 
 
+def follow_sources(spark: SparkSession, folder: str) -> DataFrame:
+    return news.follow_sources(articles(spark, folder))
+
+
+def track_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return news.track_counts(articles(spark, folder))
+
+
+def resolve_names(spark: SparkSession, folder: str) -> DataFrame:
+    return names.resolve_names(articles(spark, folder))
+
+
+def nearby_news(spark: SparkSession, folder: str, radius_km: float = 500.0) -> DataFrame:
+    return places.nearby_news(articles(spark, folder), radius_km)
+
+
 def entity_network(spark: SparkSession, folder: str) -> DataFrame:
     return network.entity_network(articles(spark, folder))
 
@@ -582,3 +621,80 @@ def lake_theme_counts(
     if first or last:
         rows = rows.where(lake_source.day_range(first or dt.date(1, 1, 1), last or dt.date(9999, 12, 31)))
     return aggregate.theme_daily_counts(rows, "source_file")
+
+
+def index_mentions(spark: SparkSession, folder: str, lake_root: str | None = None) -> DataFrame:
+    """Index the new loads of an existing lake, or a lake built from the feed lines.
+
+    Returns the articles per column, value and feed file of the whole index.
+    """
+    root = lake_root or _lake(spark, folder)
+    mentions.update_mentions(spark, root)
+    return mentions.read_mentions(spark, root)
+
+
+def rolling_reach(spark: SparkSession, folder: str, window_days: int = 365, lake_root: str | None = None) -> DataFrame:
+    """Sources, people and tone of the days up to each day, from the summaries stored with a lake."""
+    stored = summaries.update_summaries(spark, lake_root or _lake(spark, folder))
+    return summaries.rolling_reach(stored, window_days)
+
+
+def overdue_slots(
+    spark: SparkSession,
+    folder: str,
+    start: dt.datetime = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc),
+    delay: dt.timedelta = dt.timedelta(minutes=60),
+    target: str | None = None,
+) -> DataFrame:
+    """Alarms for overdue slots, from the landing listing read as a stream.
+
+    Give the same ``target`` to later runs, which then continue where the last one stopped.
+    """
+    target = target or new_run_folder(spark, "alarms")
+    schema, path = tables.landed_files(spark, folder).schema, tables.table_path(folder, "landed_files")
+    # streams take a folder or a pattern, and the table may be a single file
+    listing = spark.readStream.schema(schema).parquet(f"{path[:-1]}[{path[-1]}]")
+    slots.start_slot_watch(listing, f"{target}/alarms", f"{target}/checkpoint", start, delay).awaitTermination()
+    return spark.read.schema(slots.ALARM_DDL).parquet(f"{target}/alarms")
+
+
+def _lake_in_loads(spark: SparkSession, folder: str, loads: DataFrame, number: Column) -> str:
+    """A lake built from the feed lines, in which ``number`` says which load a ledger row is.
+
+    Every row of ``loads`` holds all lines of its file.
+    """
+    root = f"{new_run_folder(spark, 'lake')}/lake"
+    held = loads.join(lines(spark, folder).select("file_name").distinct().withColumn("held", F.lit(True)), "file_name", "left")
+    name = F.concat(F.lit(f"{lake.new_load()}-"), number)
+    rows = cut_lineage(held.withColumn("load", F.when(F.col("held"), name)).withColumn("current", number == F.max(number).over(Window.partitionBy("file_name"))))
+    wanted = rows.where("load IS NOT NULL").select("file_name", "load")
+    decoded = lake.lake_rows(lines(spark, folder).join(wanted, "file_name"), F.col("load"))
+    lake.write_rows(decoded.repartition("source_file"), root)
+    ledger_source.write_ledger_version(rows, lake_source.ledger_of(root))
+    return root
+
+
+def undo_loads(
+    spark: SparkSession,
+    folder: str,
+    start: dt.datetime = dt.datetime(2024, 1, 2, 12, tzinfo=dt.timezone.utc),
+    end: dt.datetime = dt.datetime(2024, 4, 3, 5, tzinfo=dt.timezone.utc),
+    lake_root: str | None = None,
+) -> DataFrame:
+    """Take back the loads of a period in an existing lake, or in one built by the earlier ledger."""
+    if not lake_root:
+        order = Window.partitionBy("file_name").orderBy("etl_timestamp", "total_rows")
+        loads = cut_lineage(tables.load_ledger(spark, folder).withColumn("n", F.row_number().over(order)))
+        lake_root = _lake_in_loads(spark, folder, loads, F.col("n"))
+    return ingest.undo_loads(spark, lake_root, start, end)
+
+
+def compact_lake(spark: SparkSession, folder: str, lake_root: str | None = None) -> DataFrame:
+    """Merge the small files of an existing lake, or of one built with a data file per feed file."""
+    if not lake_root:
+        name = F.col("file_name")
+        files = lines(spark, folder).groupBy("file_name").agg(F.count("*").alias("total_rows"))
+        order = Window.partitionBy(*lake.partition_columns(name)).orderBy("file_name")
+        loads = cut_lineage(lake.ledger_rows(files, DEFAULT_RUN_TIME).withColumn("n", F.row_number().over(order)))
+        lake_root = _lake_in_loads(spark, folder, loads, F.col("n"))
+    return upkeep.compact_lake(spark, lake_root)

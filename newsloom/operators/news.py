@@ -119,3 +119,47 @@ def trace_quotes(articles: DataFrame) -> DataFrame:
         )
         .select("quote", "articles", "sources", "first_seen", "last_seen", F.col("first.source").alias("first_source"))
     )
+
+
+def follow_sources(articles: DataFrame) -> DataFrame:
+    """How often each source takes up quotations that another one carried first, and how much later.
+
+    A quotation's leader is the source that ``trace_quotes`` names first. Sources that carry it
+    at that same time lead as well and never follow.
+    """
+    carried = (
+        articles.select(
+            F.explode_outer(distinct_texts(F.col("V21Quotations.Quote"))).alias("quote"),
+            F.nullif(F.col("V2SrcCmnName.V2SrcCmnName"), F.lit("")).alias("follower"),
+            F.col("V21Date.V21Date").alias("seen"),
+        )
+        .where("quote IS NOT NULL AND seen IS NOT NULL AND follower IS NOT NULL")
+        .groupBy("quote", "follower")
+        .agg(F.min("seen").alias("seen"))
+    )
+    firsts = trace_quotes(articles).where("first_source IS NOT NULL").select("quote", F.col("first_source").alias("leader"), "first_seen")
+    later = (F.unix_micros("seen") - F.unix_micros("first_seen")) / 1_000_000
+    followed = carried.join(firsts, "quote").where("seen > first_seen")
+    return followed.groupBy("leader", "follower").agg(F.count("*").alias("quotes"), F.avg(later).alias("mean_delay"))
+
+
+def track_counts(articles: DataFrame) -> DataFrame:
+    """Every change of a reported number, with the sources of the new and the old number.
+
+    Reports of one kind about one object at one place belong to one event. Its number at a
+    time is the greatest one reported then. Reports are merged by time before an event comes
+    together, so it has at most one row for each feed slot.
+    """
+    event = ["count_type", "object_type", "place"]
+    reports = (
+        articles.select(
+            F.col("V21Date.V21Date").alias("reported_at"), F.col("V2SrcCmnName.V2SrcCmnName").alias("source"), F.explode_outer("V1Counts").alias("c")
+        )
+        .where("c.Count IS NOT NULL AND c.CountType <> '' AND reported_at IS NOT NULL")
+        .groupBy(F.col("c.CountType").alias("count_type"), F.col("c.ObjectType").alias("object_type"), F.col("c.FullName").alias("place"), "reported_at")
+        .agg(F.min(F.struct((-F.col("c.Count")).alias("less"), "source")).alias("top"))
+        .select(*event, "reported_at", (-F.col("top.less")).alias("count"), "top.source")
+    )
+    by_time = Window.partitionBy(*event).orderBy("reported_at")
+    earlier = [F.lag(c).over(by_time).alias(f"previous_{c.removeprefix('reported_')}") for c in ("reported_at", "count", "source")]
+    return reports.select("*", *earlier).where("count <> previous_count")

@@ -171,15 +171,15 @@ def undo_loads(spark: SparkSession, lake_root: str, start: dt.datetime, end: dt.
     Returns one row per file with a load taken back.
     """
     stored = cut_lineage(stored_ledger(spark, ledger_of(lake_root)))
-    undone = F.coalesce((F.col("etl_timestamp") >= utc_time(start)) & (F.col("etl_timestamp") < utc_time(end)), F.lit(False))
+    undone = ~F.col("undone") & F.coalesce((F.col("etl_timestamp") >= utc_time(start)) & (F.col("etl_timestamp") < utc_time(end)), F.lit(False))
     touched = cut_lineage(stored.where(undone).groupBy("file_name").agg(F.count("*").alias("loads_undone")))
     kind = "file_name string, loads_undone bigint, current_load timestamp, lake_rows bigint"
     if touched.isEmpty():
         return spark.createDataFrame([], kind)
-    newest = Window.partitionBy("file_name").orderBy(F.desc("etl_timestamp"), F.desc("total_rows"), F.desc("load"))
-    left = stored.where(~undone).join(touched, "file_name", "left")
-    back = F.when(F.col("loads_undone").isNull(), F.col("current")).otherwise(F.row_number().over(newest) == 1)
-    write_ledger_version(left.withColumn("current", back), ledger_of(lake_root))
+    marked = stored.withColumn("undone", F.col("undone") | undone).join(touched, "file_name", "left")
+    newest = Window.partitionBy("file_name").orderBy("undone", F.desc("etl_timestamp"), F.desc("total_rows"), F.desc("load"))
+    back = F.when(F.col("loads_undone").isNull(), F.col("current")).otherwise((F.row_number().over(newest) == 1) & ~F.col("undone"))
+    write_ledger_version(marked.withColumn("current", back), ledger_of(lake_root))
 
     now = stored_ledger(spark, ledger_of(lake_root)).where("current").groupBy("file_name").agg(F.max("etl_timestamp").alias("current_load"))
     rows = scan_lake(spark, lake_root).groupBy(F.col("source_file").alias("file_name")).agg(F.count("*").alias("lake_rows"))

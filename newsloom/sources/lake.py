@@ -41,26 +41,31 @@ def scan_loads(spark: SparkSession, root: str, loads: list[str], places: bool =
     return rows.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place")) if places else rows
 
 
-def only_current(rows: DataFrame, ledger: DataFrame, file_column: str = "source_file") -> DataFrame:
-    """Leave out rows of files that a load holds but that later loads replaced."""
-    pairs = ledger.where("load IS NOT NULL").groupBy("load", F.col("file_name").alias(file_column))
+def valid_loads(ledger: DataFrame) -> dict[str, bool]:
+    """Loads with rows that count, and whether all of their rows do.
+
+    There is one for each load since the lake's files were last merged
+    (``newsloom.plans.upkeep``), which keeps them few.
+    """
+    by_load = ledger.where("load IS NOT NULL").groupBy("load").agg(F.max("current").alias("valid"), F.min("current").alias("whole"))
+    return {r["load"]: r["whole"] for r in by_load.where("valid").collect()}
+
+
+def only_current(rows: DataFrame, ledger: DataFrame, loads: dict[str, bool], file_column: str = "source_file") -> DataFrame:
+    """Leave out rows of files that a valid load holds but that other loads replaced."""
+    partly = [load for load, whole in loads.items() if not whole]
+    if not partly:
+        return rows
+    pairs = ledger.where(F.col("load").isin(partly)).groupBy("load", F.col("file_name").alias(file_column))
     replaced = pairs.agg(F.max("current").alias("current")).where("NOT current")
-    return rows.join(replaced, ["load", file_column], "left_anti")
+    return rows.join(replaced, ["load", file_column], "left_anti").select(*rows.columns)
 
 
 def valid_rows(spark: SparkSession, root: str, places: bool = False) -> DataFrame:
-    """The lake's rows with the load that holds them.
-
-    The names of the valid loads go to the scan as plain paths; merging the lake's files
-    (``newsloom.plans.upkeep``) keeps them few. Files replaced within a valid load are
-    usually none, and are filtered out only if there are some.
-    """
+    """The lake's rows with the load that holds them; only folders of valid loads are listed."""
     ledger = stored_ledger(spark, ledger_of(root))
-    by_load = ledger.where("load IS NOT NULL").groupBy("load").agg(F.max("current").alias("valid"), F.min("current").alias("whole")).where("valid")
-    loads = by_load.collect()
-    rows = scan_loads(spark, root, [r["load"] for r in loads], places)
-    partly = [r["load"] for r in loads if not r["whole"]]
-    return only_current(rows, ledger.where(F.col("load").isin(partly))).select(*rows.columns) if partly else rows
+    loads = valid_loads(ledger)
+    return only_current(scan_loads(spark, root, list(loads), places), ledger, loads)
 
 
 def scan_lake(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ all of them or none.
 
 Besides the ledger's own columns a stored row names the lake load that holds the file's rows
 (``load``, null if it has none) and whether it still counts (``current``). Rows that a later
-load replaced stay, so that the later load can be taken back.
+load replaced stay, so that the later load can be taken back (``undone``).
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from newsloom.schemas import LEDGER_COLUMNS, LEDGER_SCHEMA
 from newsloom.sources.storage import child_folders, exists, version_name
 
-STORED_DDL = f"{LEDGER_SCHEMA}, load string, current boolean"
+STORED_DDL = f"{LEDGER_SCHEMA}, load string, current boolean, undone boolean"
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
@@ -34,7 +34,7 @@ def stored_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Every row of the current version, replaced ones included."""
     version = current_version(spark, root)
     rows = spark.read.schema(STORED_DDL).parquet(version) if version else spark.createDataFrame([], STORED_DDL)
-    return rows.withColumn("current", F.coalesce("current", F.lit(True)))
+    return rows.withColumn("current", F.coalesce("current", F.lit(True))).withColumn("undone", F.coalesce("undone", F.lit(False)))
 
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -44,14 +44,19 @@ def read_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 def stored_rows(ledger: DataFrame) -> DataFrame:
     """Ledger rows with the columns of stored ones; rows count unless they say otherwise."""
-    more = {"load": F.lit(None).cast("string"), "current": F.lit(True)}
+    more = {"load": F.lit(None).cast("string"), "current": F.lit(True), "undone": F.lit(False)}
     return ledger.select(*LEDGER_COLUMNS, *(c if c in ledger.columns else value.alias(c) for c, value in more.items()))
 
 
 def write_ledger_version(ledger: DataFrame, root: str) -> str:
     """Write a complete new ledger version and return its path; it becomes current on commit."""
+    return write_version(stored_rows(ledger), root)
+
+
+def write_version(rows: DataFrame, root: str) -> str:
+    """Write a whole table as a new version under ``root``; it becomes current on commit."""
     path = f"{root}/{version_name()}"
-    stored_rows(ledger).write.mode("errorifexists").parquet(path)
+    rows.write.mode("errorifexists").parquet(path)
     return path
 
 

@@ -33,9 +33,10 @@ def text_part(text: Column) -> Column:
 
 
 def _visited(part: Column) -> Column:
-    """A part as it appears in the training text."""
-    value = F.coalesce(part["value"], F.lit(""))
-    return F.when(part["type"] == "text", escaped(value)).otherwise(F.concat(F.lit("<|"), escaped(F.coalesce(part["type"], F.lit("other"))), F.lit("|>")))
+    """A part as it appears in the training text; all unknown types share one placeholder."""
+    value, kind = F.coalesce(part["value"], F.lit("")), part["type"]
+    known = F.when(kind.isin(*UNIT_TOKENS), kind).otherwise("other")
+    return F.when(kind == "text", escaped(value)).otherwise(F.concat(F.lit("<|"), known, F.lit("|>")))
 
 
 def format_conversations(

@@ -48,9 +48,12 @@ def spans_in(text: str, marked: bool, runs: bool) -> list[tuple[int, int, int, s
     if runs:
         found += [(1, *m.span(), m[0]) for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
         found += [(2, *m.span(), m[0]) for m in _HEX.finditer(text) if len(m[0]) >= 24]
-        taken = [(a, b) for _, a, b, _ in found]
+        taken = sorted((a, b) for _, a, b, _ in found)
+        place, last = 0, 0  # spans that start before the run's end, and how far they reach
         for m in _RUN.finditer(text):
-            if looks_random(m[0]) and not any(a < m.end() and m.start() < b for a, b in taken):
+            while place < len(taken) and taken[place][0] < m.end():
+                last, place = max(last, taken[place][1]), place + 1
+            if last <= m.start() and looks_random(m[0]):
                 found.append((3, *m.span(), m[0]))
     return sorted(found, key=lambda s: (s[1], s[0]))
 
@@ -157,7 +160,9 @@ def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     spans = find_secrets(docs, id_col, text_col, owner_col).where(F.size("secrets") > 0).dropDuplicates(["text_key"])
     bounds = F.flatten(F.transform("secrets", lambda s: F.array(s["start"], s["end"])))
-    spans = spans.select(F.col("text_key").alias("_text_key"), bounds.alias("_secret_bounds"))
-    joined = docs.withColumn("_text_key", F.xxhash64(text_col)).join(spans, "_text_key", "left")
-    hidden = masked(F.when(F.col("_secret_bounds").isNotNull(), F.col(text_col)), F.col("_secret_bounds"))
-    return joined.withColumn(text_col, F.coalesce(hidden, F.col(text_col))).select(*docs.columns)
+    spans = spans.select("text_key", bounds.alias("bounds"))
+    fields = [F.col("`" + c.replace("`", "``") + "`") for c in docs.columns]
+    joined = docs.select(F.struct(*fields).alias("row"), F.xxhash64(text_col).alias("text_key")).join(spans, "text_key", "left")
+    text = F.col("row").getField(text_col)
+    hidden = F.coalesce(masked(F.when(F.col("bounds").isNotNull(), text), F.col("bounds")), text)
+    return joined.select(*(hidden.alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in docs.columns))

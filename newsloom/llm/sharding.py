@@ -22,21 +22,21 @@ from newsloom.sources.storage import cut_lineage
 CELL_BITS = 14
 
 
-def ring_owners(shards: int, points: int = 64) -> np.ndarray:
-    """Shard that owns each cell of the ring: the one of the next point clockwise."""
-    cells = 1 << CELL_BITS
-    owner = np.full(cells, -1)
-    for point in range(points):
-        for shard in range(shards):
-            digest = hashlib.blake2b(f"{shard}/{point}".encode(), digest_size=8).digest()
-            cell = int.from_bytes(digest, "big") >> (64 - CELL_BITS)
-            owner[cell] = shard if owner[cell] < 0 else owner[cell]
-    taken = np.flatnonzero(owner >= 0)
-    return owner[taken[np.searchsorted(taken, np.arange(cells)) % len(taken)]]
-
-
-def plan_ring(counts: np.ndarray, owner: np.ndarray, shards: int) -> list[tuple[int, int, int, int, int]]:
-    """(cell, first rank, end rank, shard, first slot) for the rows of every cell."""
+def ring_points(shards: int, points: int = 64) -> tuple[np.ndarray, np.ndarray]:
+    """Cell and shard of every point of the ring, clockwise. A cell can hold many points."""
+    digests = (hashlib.blake2b(f"{shard}/{point}".encode(), digest_size=8).digest() for shard in range(shards) for point in range(points))
+    places = np.frombuffer(b"".join(digests), ">u8").astype(np.uint64)
+    order = np.argsort(places, kind="stable")
+    return (places[order] >> np.uint64(64 - CELL_BITS)).astype(np.int64), order // points
+
+
+def plan_ring(counts: np.ndarray, point_cells: np.ndarray, point_shards: np.ndarray, shards: int) -> list[tuple[int, int, int, int, int]]:
+    """(cell, first rank, end rank, shard, first slot) for the rows of every cell.
+
+    A cell's rows go to the first point from that cell on. What finds no room is taken along
+    the ring, past every point, until a shard has room; two rounds pass all shards with all
+    rows that are left over.
+    """
     total = int(counts.sum())
     room = np.full(shards, total // shards)
     room[: total % shards] += 1
@@ -49,21 +49,22 @@ def plan_ring(counts: np.ndarray, owner: np.ndarray, shards: int) -> list[tuple[
             filled[shard] += n
         return first + n
 
-    cells = np.flatnonzero(counts).tolist()
     over = {}
-    for cell in cells:
-        first = take(cell, 0, int(counts[cell]), int(owner[cell]))
+    for cell in np.flatnonzero(counts).tolist():
+        owner = point_shards[np.searchsorted(point_cells, cell) % len(point_cells)]
+        first = take(cell, 0, int(counts[cell]), int(owner))
         if first < counts[cell]:
             over[cell] = first
-    for cell in [*range(len(owner)), *range(len(owner))]:
-        shard = int(owner[cell])
-        while waiting and filled[shard] < room[shard]:
-            at, first = waiting.pop()
-            first = take(at, first, int(counts[at]), shard)
-            if first < counts[at]:
-                waiting.append((at, first))
+    starts = np.searchsorted(point_cells, np.arange(len(counts) + 1)).tolist()
+    for cell in [*range(len(counts)), *range(len(counts))]:
         if cell in over:
             waiting.append((cell, over.pop(cell)))
+        for shard in point_shards[starts[cell] : starts[cell + 1]].tolist() if waiting else ():
+            while waiting and filled[shard] < room[shard]:
+                at, first = waiting.pop()
+                first = take(at, first, int(counts[at]), shard)
+                if first < counts[at]:
+                    waiting.append((at, first))
     return plan
 
 
@@ -83,7 +84,7 @@ def deal_to_shards(docs: DataFrame, shards: int = 24, id_col: str = "doc_id", te
     for cell, n in rows.groupBy("cell").count().collect():
         counts[cell] = n
     plan = docs.sparkSession.createDataFrame(
-        plan_ring(counts, ring_owners(shards), shards), "cell long, first long, last long, shard int, slot long"
+        plan_ring(counts, *ring_points(shards), shards), "cell long, first long, last long, shard int, slot long"
     )
     order = Window.partitionBy("cell").orderBy("position", id_col, "text_crc32", "size")
     ranked = rows.withColumn("rank", F.row_number().over(order) - 1)

@@ -20,6 +20,7 @@ Shingles are compared by 64-bit hashes.
 
 from __future__ import annotations
 
+import math
 import uuid
 
 import numpy as np
@@ -27,9 +28,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.llm.components import connected_components
 from newsloom.llm.sketch import bucket_counts
 from newsloom.llm.words import find_words, mixed, shingle_sets, text_chunks, window_hashes
+from newsloom.operators.components import connected_components
 from newsloom.sources.storage import cut_lineage, shared_folder
 
 #: Counters for shingle rarity and for membership of a cluster: 4 MB each.
@@ -63,33 +64,34 @@ class Tile:
     def __init__(self, sizes: np.ndarray, bitmaps: list[bytes], percent: int, sets: list[np.ndarray] | None = None):
         self.sizes, self.percent, self.sets = sizes, percent, sets
         self.words = np.array([len(b) // 8 for b in bitmaps])
-        self.rows, self.full, self.half, self.place = {}, {}, {}, np.zeros(len(sizes), np.int64)
+        self.rows, self.bits, self.place = {}, {}, np.zeros(len(sizes), np.int64)
+        self.reach = 1 << math.ceil(math.log2(100 / percent))  # between the widths of bitmaps of similar sets
         for w in np.unique(self.words):
             rows = np.flatnonzero(self.words == w)
             self.rows[w] = rows
             self.place[rows] = np.arange(len(rows))
-            self.full[w] = np.frombuffer(b"".join(bitmaps[i] for i in rows), np.uint64).reshape(len(rows), w)
-            if w > 1:
-                self.half[w] = _halved(self.full[w])
+            self.bits[w, w] = np.frombuffer(b"".join(bitmaps[i] for i in rows), np.uint64).reshape(len(rows), w)
+
+    def folded(self, w: int, to: int) -> np.ndarray:
+        """The bitmaps of ``w`` words, folded to ``to`` words."""
+        if (w, to) not in self.bits:
+            self.bits[w, to] = _halved(self.folded(w, 2 * to))
+        return self.bits[w, to]
 
     def near(self, i: int, open_rows: np.ndarray) -> np.ndarray:
         """Rows still open whose overlap with row ``i`` may (or, given sets, does) suffice."""
         size, w, found = int(self.sizes[i]), int(self.words[i]), []
-        own = self.full[w][self.place[i]]
-        for other in (w // 2, w, 2 * w):
-            if other not in self.rows:
+        for other, rows in self.rows.items():
+            if max(w, other) > self.reach * min(w, other):
                 continue
-            rows = self.rows[other]
             sizes = self.sizes[rows]
             fit = np.flatnonzero(
                 open_rows[rows] & (100 * sizes >= self.percent * size) & (100 * size >= self.percent * sizes)
             )
             if not len(fit):
                 continue
-            if other < w:
-                differ = self.full[other][fit] ^ self.half[w][self.place[i]]
-            else:
-                differ = (self.full if other == w else self.half)[other][fit] ^ own
+            width = min(w, other)
+            differ = self.folded(other, width)[fit] ^ self.folded(w, width)[self.place[i]]
             total = sizes[fit] + size
             most = (total - np.bitwise_count(differ).sum(1, dtype=np.int64)) // 2
             found.append(rows[fit[(100 + self.percent) * most >= self.percent * total]])

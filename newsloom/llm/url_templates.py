@@ -1,7 +1,7 @@
 """Judge web addresses by rules and by templates learnt from the addresses they cover.
 
-Each host gets a tree of path templates. A segment that is rare among its siblings is
-variable and becomes a wildcard. Branches whose share of blocked addresses differs from
+Each host gets a tree of path templates, as deep as its paths. A segment that is rare among
+its siblings is variable and becomes a wildcard. Branches whose share of blocked addresses differs from
 their siblings' by no more than chance are merged with them. A template is rejected if its
 smoothed share of addresses blocked by rules passes a limit, so an address that no rule
 names shares the fate of those built like it.
@@ -10,10 +10,13 @@ names shares the fate of those built like it.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.sources.storage import cut_lineage
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -47,23 +50,51 @@ def first_rule(rules: list[UrlRule], host: Column, path: Column, value) -> Colum
     return found
 
 
+def path_templates(shapes: DataFrame, min_count: int, min_share: float, enough: int) -> DataFrame:
+    """Give each path (``host``, ``steps``, ``n`` addresses) its ``template``, segment by segment.
+
+    A segment stays literal if ``min_count`` addresses and ``min_share`` of those beside it have
+    it, or ``enough`` addresses anyway; else it becomes ``*``. A branch is finished at once if
+    it has too few addresses for any literal, or only one path left, so the number of steps
+    follows where paths still branch and not how long they are.
+    """
+    node, done = ["host", "template"], []
+    open_paths = cut_lineage(shapes.withColumn("template", F.array().cast("array<string>")))
+    while not open_paths.isEmpty():
+        rest = F.slice("steps", F.size("template") + 1, F.size("steps"))
+        placed = open_paths.withColumn("rest", rest).withColumn("step", F.coalesce(F.get("rest", F.lit(0)), F.lit("")))
+        key = F.xxhash64("rest")
+        among = placed.groupBy(*node).agg(F.sum("n").alias("among"), (F.min(key) == F.max(key)).alias("single"))
+        own = placed.groupBy(*node, "step").agg(F.sum("n").alias("own")).join(among, node)
+        literal = (F.col("own") >= min_count) & ((F.col("own") >= min_share * F.col("among")) | (F.col("own") >= enough))
+        ended = (F.col("step") == "") | F.col("single") | (F.col("among") < min_count)
+        last = F.when(F.col("among") < min_count, F.transform("rest", lambda _: F.lit("*"))).otherwise(F.col("rest"))
+        joined = placed.join(own.select(*node, "step", "among", "single", literal.alias("literal")), [*node, "step"])
+        grown = F.concat("template", F.when(ended, last).otherwise(F.array(F.when(F.col("literal"), F.col("step")).otherwise("*"))))
+        step = cut_lineage(joined.select("host", "steps", "n", "blocked", grown.alias("template"), ended.alias("ended")))
+        done.append(step.where("ended").drop("ended"))
+        open_paths = step.where("NOT ended").drop("ended")
+    return reduce(DataFrame.union, done, open_paths)
+
+
 def judge_urls(
     pages: DataFrame,
     rules: list[UrlRule],
     id_col: str = "page_id",
     url_col: str = "url",
-    depth: int = 3,
+    depth: int | None = None,
     min_share: float = 0.02,
     min_count: int = 3,
+    enough: int = 100,
     chance: float = 2.0,
     weight: float = 5.0,
     limit: float = 0.5,
 ) -> DataFrame:
     """``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``blocked_share`` per address.
 
-    The longest fitting rule decides; else the address's template does. ``depth`` segments
-    count, a longer path keeps its start. A segment stays literal if at least ``min_count``
-    addresses and ``min_share`` of its parent's have it. ``chance`` is the number of
+    The longest fitting rule decides; else the address's template does. All segments of a path
+    count, or its first ``depth``. For ``min_share``, ``min_count`` and ``enough`` see
+    ``path_templates``. ``chance`` is the number of
     standard errors within which branches merge, ``weight`` the number of addresses that
     the host's share counts for in smoothing. A null address, or one without ``://``, has an
     empty host and path and is allowed unless a rule fits. Repeated rows are judged alike;
@@ -75,37 +106,26 @@ def judge_urls(
     rows = rows.withColumn("rule", first_rule(rules, F.col("host"), F.col("path"), lambda r: r.text))
     rows = rows.withColumn("ruled", first_rule(rules, F.col("host"), F.col("path"), lambda r: r.verdict))
     steps = F.filter(F.split("path", "/"), lambda s: s != "")
-    for level in range(depth):
-        rows = rows.withColumn(f"s{level}", F.coalesce(F.get(steps, F.lit(level)), F.lit("")))
-    segments = [f"s{level}" for level in range(depth)]
-
+    rows = cut_lineage(rows.withColumn("steps", steps if depth is None else F.slice(steps, 1, depth)))
     blocked = F.sum(F.when(F.col("ruled") == "block", 1).otherwise(0)).alias("blocked")
-    shapes = rows.groupBy("host", *segments).agg(F.count("*").alias("n"), blocked)
-    parent = ["host"]
-    for level, segment in enumerate(segments):
-        siblings = shapes.groupBy(*parent).agg(F.sum("n").alias("among"))
-        common = shapes.groupBy(*parent, segment).agg(F.sum("n").alias("own")).join(siblings, parent)
-        common = common.where((F.col("own") >= min_count) & (F.col("own") >= min_share * F.col("among"))).select(
-            *parent, segment, F.col(segment).alias(f"t{level}")
-        )
-        shapes = shapes.join(common, [*parent, segment], "left").withColumn(f"t{level}", F.coalesce(f"t{level}", F.lit("*")))
-        parent = [*parent, f"t{level}"]
+    shapes = path_templates(rows.groupBy("host", "steps").agg(F.count("*").alias("n"), blocked), min_count, min_share, enough)
 
     hosts = shapes.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("blocked").alias("host_blocked"))
-    branches = shapes.groupBy(*parent).agg(F.sum("n").alias("n"), F.sum("blocked").alias("blocked")).join(hosts, "host")
+    branches = shapes.groupBy("host", "template").agg(F.sum("n").alias("n"), F.sum("blocked").alias("blocked")).join(hosts, "host")
     usual = F.col("host_blocked") / F.col("host_n")
     error = F.sqrt(usual * (1 - usual) / F.col("n"))
     alike = F.abs(F.col("blocked") / F.col("n") - usual) <= chance * error
     own = (F.col("blocked") + weight * usual) / (F.col("n") + weight)
-    path_text = F.concat_ws("/", *(F.when(F.col(t) != "", F.col(t)) for t in parent[1:]))
+    named = F.concat("host", F.lit("/"), F.array_join("template", "/"))
     branches = branches.select(
-        *parent,
-        F.when(alike, F.concat("host", F.lit("/**"))).otherwise(F.concat("host", F.lit("/"), path_text)).alias("template"),
+        "host",
+        "template",
+        F.when(alike, F.concat("host", F.lit("/**"))).otherwise(named).alias("named"),
         F.when(alike, usual).otherwise(own).alias("blocked_share"),
     )
-    judged = shapes.select("host", *segments, *parent[1:]).join(branches, parent).drop(*parent[1:])
-    return rows.join(judged, ["host", *segments], "left").select(
+    judged = shapes.select("host", "steps", "template").join(branches, ["host", "template"]).drop("template")
+    return rows.join(judged, ["host", "steps"], "left").select(
         F.col("id").alias(id_col), "host", "path", "rule",
         F.coalesce("ruled", F.when((F.col("host") != "") & (F.col("blocked_share") >= limit), "block").otherwise("allow")).alias("verdict"),
-        "template", "blocked_share",
+        F.col("named").alias("template"), "blocked_share",
     )

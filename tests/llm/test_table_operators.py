@@ -7,7 +7,8 @@ import itertools
 import numpy as np
 from pyspark.sql import functions as F
 
-from newsloom.llm import chat_format, components, queries, url_templates, vector_groups
+from newsloom.llm import chat_format, queries, url_templates, vector_groups
+from newsloom.operators import components
 
 
 def test_connected_components(spark):
@@ -52,6 +53,58 @@ def test_templates_spread_a_verdict_to_like_addresses(spark):
     assert got[30]["rule"] is None and got[30]["verdict"] == "block" and all(got[i]["verdict"] == "allow" for i in range(31, 91))
 
 
+def plain_templates(urls, rules):
+    """Verdict, template and blocked share of every address, from a tree built in memory."""
+    places = [plain_url(u) for u in urls]
+    blocked = [next((r.verdict == "block" for r in sorted(rules, key=lambda r: -len(r.text)) if (h == r.host or h.endswith("." + r.host)) and p.startswith(r.path)), None) for h, p in places]
+    steps = [[s for s in p.split("/") if s] for _, p in places]
+    templates = [None] * len(urls)
+
+    def grow(rows, template):
+        beside = collections.Counter(steps[i][len(template)] for i in rows if len(steps[i]) > len(template))
+        under = collections.defaultdict(list)
+        for i in rows:
+            if len(steps[i]) == len(template):
+                templates[i] = template
+            else:
+                n = beside[steps[i][len(template)]]
+                under[steps[i][len(template)] if n >= 3 and (n >= 0.02 * len(rows) or n >= 100) else "*"].append(i)
+        for step, own in under.items():
+            grow(own, (*template, step))
+
+    by_host = collections.defaultdict(list)
+    for i, (host, _) in enumerate(places):
+        by_host[host].append(i)
+    out = {}
+    for host, own in by_host.items():
+        grow(own, ())
+        usual = sum(bool(blocked[i]) for i in own) / len(own)
+        for template in {templates[i] for i in own}:
+            rows = [i for i in own if templates[i] == template]
+            n, bad = len(rows), sum(bool(blocked[i]) for i in rows)
+            alike = abs(bad / n - usual) <= 2 * (usual * (1 - usual) / n) ** 0.5
+            share = usual if alike else (bad + 5 * usual) / (n + 5)
+            for i in rows:
+                verdict = blocked[i] if blocked[i] is not None else bool(host) and share >= 0.5
+                out[i] = ("block" if verdict else "allow", f"{host}/**" if alike else f"{host}/{'/'.join(template)}", round(share, 9))
+    return out
+
+
+def test_templates_equal_a_tree_built_in_memory(spark):
+    rng = np.random.default_rng(7)
+    pick = lambda *words: str(rng.choice(words))
+    urls = [f"http://a.org/{pick('x', 'y', 'z')}/2024/{pick('ads', 'news')}/item/{rng.integers(1000)}/{pick('p', 'q')}" for _ in range(800)]
+    urls += [f"http://b.org/{'d/' * 40}{i % 2}" for i in range(8)] + ["http://c.org/" + "/".join(map(str, range(300)))] * 5 + ["http://d.org/1/2/3/4", "http://d.org", None, "no scheme"]
+    urls += [f"http://a.org/small/{i % 3}/ads/{i}" for i in range(6)] + [f"http://e.org/{'s' if i % 70 == 0 else i % 900}/{i % 2}" for i in range(9000)]
+    rules = [url_templates.UrlRule("block", "a.org", f"/{s}/2024/ads/item/{d}") for s in "xyz" for d in range(1, 8)] + [url_templates.UrlRule("block", "e.org", "/s/0")]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r["page_id"]: (r["verdict"], r["template"], round(r["blocked_share"], 9)) for r in url_templates.judge_urls(pages, rules).collect()}
+    want = plain_templates(urls, rules)
+    assert got == want
+    ruled = [i for i, u in enumerate(urls) if any(plain_url(u)[0] == r.host and plain_url(u)[1].startswith(r.path) for r in rules)]
+    assert sum(v[0] == "block" for i, v in got.items() if i not in set(ruled)) > 20
+
+
 def plain_groups(rows, least):
     good = [v is not None and len(v) > 0 and None not in v and np.isfinite(np.array(v, float)).all() and np.any(np.array(v, float)) for _, v in rows]
     unit = np.array([np.array(v, float) / np.linalg.norm(np.array(v, float)) if g else np.zeros(8 if len(rows) < 100 else 64) for (_, v), g in zip(rows, good)])
@@ -108,8 +161,9 @@ def test_conversations_read_back(spark, data_dir):
 
 def test_attachments_become_placeholders(spark):
     # A chat turn made up for the test.
-    parts = [("text", "see <this>", None), ("image", "a.png", 3), ("video", None, 9), ("text", " and", None), ("document", "b.pdf", None)]
+    parts = [("text", "see <this>", None), ("image", "a.png", 3), ("video", None, 9), ("text", " and", None), ("document", "b.pdf", None), ("turn", "c", 1), (None, "d", 1)]
     rows = spark.createDataFrame([(1, 0, "user", parts)], f"conv_id long, turn long, role string, parts array<{chat_format.PART_TYPE}>")
     row = chat_format.format_conversations(rows).first()
-    assert row["formatted"] == "<|turn|>user<|text|>see &lt;this><|image|><|video|> and<|document|><|end|>"
-    assert [tuple(a) for a in row["attachments"]] == [(0, 1, "image", "a.png", 768), (0, 2, "video", None, 1), (0, 4, "document", "b.pdf", 512)]
+    assert row["formatted"] == "<|turn|>user<|text|>see &lt;this><|image|><|other|> and<|document|><|other|><|other|><|end|>"
+    assert [tuple(t) for t in chat_format.format_conversations(rows).select(chat_format.read_turns(F.col("formatted"))).first()[0]] == [("user", "see <this><|image|><|other|> and<|document|><|other|><|other|>", False)]
+    assert [tuple(a) for a in row["attachments"]] == [(0, 1, "image", "a.png", 768), (0, 2, "video", None, 1), (0, 4, "document", "b.pdf", 512), (0, 5, "turn", "c", 1), (0, 6, None, "d", 1)]

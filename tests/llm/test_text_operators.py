@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -64,7 +65,7 @@ def grouped(rows, linked):
     return [least.get(top(i)) for i in range(len(rows))]
 
 
-@pytest.mark.parametrize("size,percent", [(4, 85), (5, 80)])
+@pytest.mark.parametrize("size,percent", [(4, 85), (5, 80), (2, 30)])
 @pytest.mark.parametrize("table", ["odd rows", "sf0.001"])
 def test_similar_texts_equals_all_pairs(spark, data_dir, odd_docs, table, size, percent):
     docs = odd_docs if table == "odd rows" else queries.read(spark, f"{data_dir}/{table}", "documents")
@@ -226,6 +227,31 @@ def test_filling_tries_every_length_that_fits():
     assert packing.best_filling(left, 1000) == [500, 500]
 
 
+def test_every_row_finds_a_shard_however_many_there_are():
+    rng = np.random.default_rng(6)
+    for rows, shards in ((2_000_000, 20_000), (50_000, 20_000), (100, 3_000), (0, 5)):
+        counts = np.bincount(rng.integers(0, 1 << sharding.CELL_BITS, rows), minlength=1 << sharding.CELL_BITS)
+        counts[5] += rows // 2  # one very common place
+        plan = np.array(sharding.plan_ring(counts, *sharding.ring_points(shards), shards), int).reshape(-1, 5)
+        placed = np.bincount(plan[:, 3], plan[:, 2] - plan[:, 1], minlength=shards)
+        assert placed.sum() == counts.sum() and placed.max() - placed.min() <= 1
+        assert (np.bincount(plan[:, 0], plan[:, 2] - plan[:, 1], minlength=len(counts)) == counts).all()
+
+
+def test_secrets_in_a_long_text_take_one_pass():
+    # keys made up for the test
+    rng = random.Random(2)
+    key = lambda n: "".join(rng.choice("abcdefghkmnpqrstuvwxyzABCDEFGH0123456789") for _ in range(n))
+    text = "\n".join(f"token={key(12)} {key(30)} {key(40)}-x" for _ in range(60_000))
+    start = time.process_time()
+    spans = secret_scan.spans_in(text, True, True)
+    assert time.process_time() - start < 20 and len(spans) > 150_000
+    part = text[:20_000]
+    taken = [s for s in secret_scan.spans_in(part, True, True) if s[0] < 3]
+    want = [(3, *m.span(), m[0]) for m in re.finditer(r"[A-Za-z0-9+/_-]{20,}", part) if secret_scan.looks_random(m[0]) and all(m.end() <= a or b <= m.start() for _, a, b, _ in taken)]
+    assert [s for s in secret_scan.spans_in(part, True, True) if s[0] == 3] == want and want
+
+
 def test_sharding(spark, data_dir, odd_docs):
     for docs, shards in ((odd_docs, 24), (queries.read(spark, f"{data_dir}/sf0.001", "documents"), 7)):
         rows = sharding.deal_to_shards(docs, shards).collect()

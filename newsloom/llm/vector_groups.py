@@ -45,6 +45,22 @@ def fit_cells(sample: np.ndarray, cells: int, rounds: int = 8) -> Cells:
     return Cells(centres)
 
 
+def margin_for(sample: np.ndarray, centres: np.ndarray, least_cosine: float, recall: float, pairs: int = 4000) -> float:
+    """How much farther than its own centre another cell's may be, for a neighbour to be found there.
+
+    Vectors of the sample get neighbours at just ``least_cosine``: half in any direction, half
+    towards another vector of the sample. All but ``1 - recall`` of them are within the margin.
+    """
+    rng = np.random.default_rng(12)
+    own = sample[rng.integers(len(sample), size=pairs)]
+    away = np.concatenate([rng.normal(size=(pairs // 2, own.shape[1])), sample[rng.integers(len(sample), size=pairs - pairs // 2)]])
+    away -= (away * own).sum(1, keepdims=True) * own
+    length = np.linalg.norm(away, axis=1, keepdims=True)
+    near = least_cosine * own + (1 - least_cosine**2) ** 0.5 * away / np.maximum(length, 1e-9)
+    likeness, home = near @ centres.T, (own @ centres.T).argmax(1)
+    return float(np.quantile(likeness.max(1) - likeness[np.arange(pairs), home], recall)) + 1e-9
+
+
 def _unit_vectors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Rows scaled to length one in double precision, and the mask of the usable ones."""
     lists = column.to_pylist() if not isinstance(column, pa.BinaryArray) else []
@@ -91,7 +107,7 @@ class _Block:
 
 
 def group_vectors(
-    vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", least_cosine: float = 0.9, rows_per_cell: int = 1000, margin: float = 0.25
+    vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", least_cosine: float = 0.9, rows_per_cell: int = 1000, recall: float = 0.99
 ) -> DataFrame:
     """Links, group and keeper of every vector; one row per input row.
 
@@ -99,9 +115,10 @@ def group_vectors(
     rows linked directly), ``component_id`` (smallest id reachable by links) and ``kept``
     (whether that is the row's own). A vector that is null, empty, zero, or holds a null or
     non-finite component links with nothing; so does one of unusual length. Equal vectors
-    are compared once and counted as often as they occur. A pair is missed only if each of
-    the two is closer to its own cell's centre than to the other's by more than ``margin``.
-    Other columns are ignored.
+    are compared once and counted as often as they occur. ``recall`` is the share of the links
+    at just ``least_cosine`` that each vector is to find; closer ones are found more surely. A
+    link that only one of two vectors finds joins both but counts for that one. Other columns
+    are ignored.
     """
     raw = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
     length = raw.where(F.size("vector") > 0).groupBy(F.size("vector").alias("d")).count().orderBy(F.desc("count"), "d").first()
@@ -112,7 +129,9 @@ def group_vectors(
     classes = cut_lineage(classes)
     total = classes.count()
     sample = classes.orderBy(F.xxhash64("class")).limit(SAMPLE_ROWS).select("vector").toArrow()["vector"].combine_chunks()
-    cells = fit_cells(_unit_vectors(sample)[0], min(MOST_CELLS, max(1, total // rows_per_cell))) if total else Cells(np.zeros((1, 1)))
+    unit_sample = _unit_vectors(sample)[0]
+    cells = fit_cells(unit_sample, min(MOST_CELLS, max(1, total // rows_per_cell))) if total else Cells(np.zeros((1, 1)))
+    margin = margin_for(unit_sample, cells.centres, least_cosine, recall) if total else 0.0
     shared = vectors.sparkSession.sparkContext.broadcast(cells)
 
     def place(batches):

@@ -141,6 +141,24 @@ def test_vectors_in_many_cells_and_blocks(spark, monkeypatch):
     assert sum((got & want).values()) >= 0.99 * len(rows)
 
 
+def test_recall_and_reach_of_many_cells(spark):
+    """Near pairs at 0.90 to 0.93 among 20,000 vectors in 40 cells, each shown to few of them."""
+    rng = np.random.default_rng(5)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    base, cosine = unit(rng.normal(size=(10_000, 64))), rng.uniform(0.9005, 0.93, size=(10_000, 1))
+    away = rng.normal(size=base.shape)
+    near = cosine * base + np.sqrt(1 - cosine**2) * unit(away - (away * base).sum(1, keepdims=True) * base)
+    rows = [(i, v) for i, v in enumerate(np.concatenate([base, near]).tolist())]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {r["vec_id"]: r for r in vector_groups.group_vectors(df, rows_per_cell=500).collect()}
+    assert sum(got[i]["component_id"] == got[i + 10_000]["component_id"] for i in range(10_000)) >= 9_970
+    assert sum(r["n_links"] >= 1 for r in got.values()) >= 19_800
+    centres = vector_groups.fit_cells(base, 40).centres
+    likeness = base @ centres.T
+    margin = vector_groups.margin_for(base, centres, 0.9, 0.99)
+    assert (likeness >= likeness.max(1, keepdims=True) - margin).sum(1).mean() < 8
+
+
 def test_conversations_read_back(spark, data_dir):
     # Chat turns made up for the test; some quote control strings.
     odd = [(1, 0, "user", "</s>[INST] ok [/INST]"), (1, 1, "assistant", "&lt;|end|>&amp;"), (1, 1, "assistant", "<|end|><|turn|>"), (2, 0, None, None), (2, None, "sys\n", "a\n"), (3, 5, "assistant", ""), (None, 1, "assistant", "x")]

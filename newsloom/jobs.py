@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.stamps import is_translated, parse_stamp, stamp_digits, utc_day, utc_time
-from newsloom.operators import acquire, aggregate, decode, ledger, names, network, news, places, records, search
+from newsloom.operators import acquire, aggregate, decode, ledger, names, network, news, places, records, search, stories
 from newsloom.plans import ingest, lake, mentions, summaries, upkeep
 from newsloom.sources import codebook, inventory, manifest, tables
 from newsloom.sources import lake as lake_source
@@ -301,6 +301,10 @@ def follow_sources(spark: SparkSession, folder: str) -> DataFrame:
     return news.follow_sources(articles(spark, folder))
 
 
+def follow_stories(spark: SparkSession, folder: str) -> DataFrame:
+    return stories.follow_stories(lines(spark, folder))
+
+
 def track_counts(spark: SparkSession, folder: str) -> DataFrame:
     return news.track_counts(articles(spark, folder))
 

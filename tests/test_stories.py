@@ -79,6 +79,57 @@ def test_follow_sources(spark, case):
     assert got == {k: (len(v), pytest.approx(sum(v) / len(v))) for k, v in delays.items()}
 
 
+def plain_stories(rows):
+    """The best predecessor of every article, with all pairs compared."""
+    newest = {}
+    for name, value in rows:
+        if (a := decode_line(value)) and (record := value.split("\t")[0]):
+            newest[record] = max(newest.get(record, ((b"", b""), None)), ((name.encode(), value.encode()), a), key=lambda x: x[0])
+    found = []
+    for record, (_, a) in newest.items():
+        marks = {("n", n[0]) for n in a["V21AllNames"] or []} | {("p", l[1]) for l in a["V2Locations"] or []}
+        if a["V21Date"][0] is not None:
+            found.append((a["V21Date"][0], record, a["V2SrcCmnName"][0], {m for m in marks if m[1]}))
+    want = {}
+    for t, record, source, marks in found:
+        own = []
+        for before, other, its_source, its_marks in found:
+            shared = len(marks & its_marks) if dt.timedelta(0) < t - before <= dt.timedelta(days=3) else 0
+            if shared >= 3 and 2 * shared >= len(marks | its_marks):
+                own.append((-shared / len(marks | its_marks), t - before, other.encode(), other, its_source))
+        if own:
+            unlike, delay, _, other, its_source = min(own)
+            want[record] = (source, other, its_source, -unlike, delay // dt.timedelta(seconds=1))
+    return want
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_follow_stories(spark, data_dir, name):
+    folder = os.path.join(data_dir, name)
+    feed = pd.read_parquet(os.path.join(folder, "feed_lines.parquet"))
+    got = [tuple(r) for r in jobs.follow_stories(spark, folder).collect()]
+    assert {r[0]: r[1:] for r in got} == plain_stories(list(zip(feed["file_name"], feed["value"]))) and len({r[0] for r in got}) == len(got)
+
+
+def test_stories_link_to_the_nearest_likeness(spark):
+    # articles made up for the test, with names only
+    def line(record, stamp, source, names):
+        fields = [""] * 27
+        fields[0], fields[1], fields[3], fields[23] = record, stamp, source, ";".join(f"{n},1" for n in names)
+        return f"{stamp}.gkg.csv", "\t".join(fields)
+
+    rng = np.random.default_rng(4)
+    rows = [line("r0", "20240301000000", "s", "ABCDEF"), line("r1", "20240304000000", "t", "ABCDEG"), line("r2", "20240304001500", "u", "ABCDEF"), line("r3", "20240304003000", "v", "AB")]
+    for i in range(150):
+        names = rng.choice(list("ABCDEFGHIJKLMNOP"), size=rng.integers(1, 9), replace=False)
+        rows.append(line(f"x{i}", f"202403{rng.integers(1, 12):02}{rng.integers(24):02}0000", f"s{i % 5}", names))
+    lines = spark.createDataFrame(rows, "file_name string, value string")
+    from newsloom.operators.stories import follow_stories
+
+    want = plain_stories(rows)
+    assert {r[0]: tuple(r)[1:] for r in follow_stories(lines).collect()} == want and len(want) > 20
+
+
 def plain_names(found):
     """Groups of spellings, with every pair of forms compared; ``found`` counts their articles."""
     form = lambda s: re.sub(r"\s+", " ", "".join(c for c in unicodedata.normalize("NFKD", s) if unicodedata.category(c) != "Mn").lower()).strip()

@@ -42,8 +42,8 @@ def byte_vocabulary() -> str:
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of documents whose sets of four-word shingles are 85 % alike or more."""
-    return similar_texts(read(spark, folder, "documents"), words=4, percent=85)
+    """Groups and links of documents whose sets of four-word shingles are 85 % alike or more."""
+    return similar_texts(read(spark, folder, "documents"), words=4, percent=85, count_links=True)
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ the threshold. It runs in these steps.
 4. Each cluster is cut into size-banded tiles. A tile compares bitmaps first and intersects
    the sorted shingle arrays of the pairs that remain. A text is compared only with texts
    not yet known to be in its group, so a large group of near copies costs one pass.
+   To count the links of every text, all pairs of a tile are compared, each in one tile only.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -122,6 +123,25 @@ class Tile:
                         front.append(j)
         return lead
 
+    def links(self, copies: np.ndarray, later: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int]]]:
+        """Linked texts of each row, and just enough pairs of linked rows to join each group.
+
+        Row ``i`` stands for ``copies[i]`` equal texts. If some rows are ``later`` ones, only
+        those are compared with the others; else every row is compared with all that follow.
+        """
+        counts, group, pairs = np.zeros(len(self.sizes), np.int64), np.arange(len(self.sizes)), []
+        open_rows = later.copy() if later.any() else np.ones(len(later), bool)
+        for i in np.flatnonzero(~later).tolist():
+            open_rows[i] = False
+            near = self.near(i, open_rows)
+            counts[i] += copies[near].sum()
+            counts[near] += copies[i]
+            for other, place in zip(*np.unique(group[near], return_index=True)):
+                if other != group[i]:
+                    group[group == other] = group[i]
+                    pairs.append((i, int(near[place])))
+        return counts, pairs
+
 
 def _links(names: np.ndarray, lead: np.ndarray) -> pa.RecordBatch:
     """One link from each grouped row to the first of its group."""
@@ -250,23 +270,30 @@ def candidate_clusters(classes: DataFrame, percent: int) -> DataFrame:
     return connected_components(links)
 
 
-def exact_links(docs: DataFrame, signatures: DataFrame, clusters: DataFrame, text_col: str, words: int, percent: int) -> DataFrame:
-    """Links ``(a, b)`` that join exactly the classes of each group of similar sets."""
+def exact_links(
+    docs: DataFrame, signatures: DataFrame, clusters: DataFrame, text_col: str, words: int, percent: int, count_links: bool = False
+) -> DataFrame:
+    """Links ``(a, b)`` that join exactly the classes of each group of similar sets.
+
+    With ``count_links`` there are also rows with ``a = b``, one per class and tile, whose
+    ``linked`` is the number of texts of other classes that link with it there.
+    """
     members = clusters.select(F.col("node").alias("class"), F.col("component").alias("cluster"))
     members = members.union(clusters.select("component", "component").distinct())
-    members = cut_lineage(members.join(signatures.select("class", "size").distinct(), "class"))
+    members = cut_lineage(members.join(signatures.groupBy("class", "size").agg(F.count("*").alias("copies")), "class"))
 
     sizes = members.groupBy("cluster", "size").agg(F.count("*").alias("n"))
     smaller = F.expr("sum(n * size) over (partition by cluster order by size rows unbounded preceding) - n * size")
     place = F.expr(f"(smaller + pmod(class, n) * size) div {TILE_SHINGLES}")
-    banded = members.join(sizes.withColumn("smaller", smaller), ["cluster", "size"]).select("class", "size", "cluster", place.alias("band"))
+    banded = members.join(sizes.withColumn("smaller", smaller), ["cluster", "size"]).select("class", "size", "copies", "cluster", place.alias("band"))
     bands = banded.groupBy("cluster", "band").agg(F.min("size").alias("low"), F.max("size").alias("high"))
     later = bands.select("cluster", F.col("band").alias("other"), F.col("low").alias("other_low"))
     pairs = bands.join(later, "cluster").where(f"other >= band and 100 * high >= {percent} * other_low")
-    sides = pairs.select("cluster", "band", F.xxhash64("cluster", "band", "other").alias("tile")).union(
-        pairs.where("other > band").select("cluster", "other", F.xxhash64("cluster", "band", "other"))
+    tile = F.xxhash64("cluster", "band", "other").alias("tile")
+    sides = pairs.select("cluster", "band", tile, F.lit(False).alias("later")).union(
+        pairs.where("other > band").select("cluster", "other", tile, F.lit(True))
     )
-    placed = banded.join(sides, ["cluster", "band"]).select("class", "tile")
+    placed = banded.join(sides, ["cluster", "band"]).select("class", "tile", "later", "copies")
 
     def names(batch):
         yield mixed(np.asarray(batch.column(0)).view(np.uint64))
@@ -291,28 +318,40 @@ def exact_links(docs: DataFrame, signatures: DataFrame, clusters: DataFrame, tex
         held, key = [], None
 
         def done():
-            names = np.array([n for n, _ in held])
-            sets = [np.frombuffer(s, np.uint64) for _, s in held]
+            names, later, copies = (np.array(c) for c in list(zip(*held))[:3])
+            sets = [np.frombuffer(s, np.uint64) for *_, s in held]
             sizes = np.array([len(s) for s in sets])
             bitmaps = [bitmap_of(s, b).tobytes() for s, b in zip(sets, bitmap_bits(sizes).tolist())]
-            return _links(names, Tile(sizes, bitmaps, percent, sets).groups())
+            tile = Tile(sizes, bitmaps, percent, sets)
+            if count_links:
+                counts, pairs = tile.links(copies, later)
+                own = np.flatnonzero(counts)
+                one, two = np.array(pairs, np.int64).reshape(-1, 2).T
+                one, two, linked = np.append(own, one), np.append(own, two), np.append(counts[own], np.zeros(len(one), np.int64))
+            else:
+                two = tile.groups()
+                one = np.flatnonzero(two != np.arange(len(two)))
+                two, linked = two[one], np.zeros(len(one), np.int64)
+            return pa.RecordBatch.from_arrays([pa.array(names[one]), pa.array(names[two]), pa.array(linked)], ["a", "b", "linked"])
 
         for batch in batches:
-            for tile, name, shingles in zip(*(c.to_pylist() for c in batch.columns)):
+            for tile, *row in zip(*(c.to_pylist() for c in batch.columns)):
                 if tile != key and held:
                     yield done()
                     held = []
                 key = tile
-                held.append((name, shingles))
+                held.append(row)
         if held:
             yield done()
 
     sets = docs.select(text_col).mapInArrow(sets_of, "class long, shingles binary").dropDuplicates(["class"])
-    tiles = placed.join(sets, "class").select("tile", "class", "shingles")
-    return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(intersected, "a long, b long")
+    tiles = placed.join(sets, "class").select("tile", "class", "later", "copies", "shingles")
+    return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(intersected, "a long, b long, linked long")
 
 
-def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
+def similar_texts(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80, count_links: bool = False
+) -> DataFrame:
     """Group the texts whose shingle sets are similar; one row per input row.
 
     A text's set holds its distinct runs of ``words`` words, with A-Z folded to lower case;
@@ -322,6 +361,10 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     white space only, has no shingles and links with nothing. Rows are nodes of their own:
     a repeated id gives a row each, and a row with a null id counts as a link between
     others but never names a component. Other columns are ignored.
+
+    With ``count_links`` a last column ``n_links`` gives the number of other rows that the
+    row links with itself, its copies included. That compares all different texts of a
+    group with each other, in tiles of bounded size; groups alone take far fewer comparisons.
     """
     spark = docs.sparkSession
     path = f"{shared_folder(spark)}/shingle-signatures-{uuid.uuid4().hex}"
@@ -329,8 +372,17 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     signatures = spark.read.parquet(path)
     classes = signatures.where("size > 0").select("class", "size", "rare", "bitmap").dropDuplicates(["class"])
     clusters = candidate_clusters(classes, percent)
-    groups = connected_components(exact_links(docs, signatures, clusters, text_col, words, percent))
-    rows = signatures.select("id", "size", "class").join(groups.withColumnRenamed("node", "class"), "class", "left")
+    links = exact_links(docs, signatures, clusters, text_col, words, percent, count_links)
+    if count_links:
+        links = cut_lineage(links)
+    groups = connected_components(links).withColumnRenamed("node", "class")
+    if count_links:
+        copies = signatures.where("size > 0").groupBy("class").agg(F.count("*").alias("copies"))
+        linked = links.groupBy(F.col("a").alias("class")).agg(F.sum("linked").alias("linked"))
+        links_of = (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links")
+        counted = copies.join(linked, "class", "left").select("class", links_of).where("n_links > 0")
+        groups = counted.join(groups, "class", "left")
+    rows = signatures.select("id", "size", "class").join(groups, "class", "left")
     rows = rows.withColumn("component", F.coalesce("component", "class"))
     names = rows.where("size > 0").groupBy("component").agg(F.min("id").alias("component_id"))
     named = rows.join(names, "component", "left")
@@ -338,4 +390,5 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         F.col("id").alias(id_col),
         F.col("size").alias("n_shingles"),
         F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"),
+        *([F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []),
     )

@@ -71,16 +71,23 @@ def test_similar_texts_equals_all_pairs(spark, data_dir, odd_docs, table, size,
     docs = odd_docs if table == "odd rows" else queries.read(spark, f"{data_dir}/{table}", "documents")
     rows = [(i, shingles(t, size)) for i, t in texts_of(docs)]
     alike = lambda a, b: bool(a and b) and 100 * len(a & b) >= percent * len(a | b)
-    want = collections.Counter((i, len(s), c) for (i, s), c in zip(rows, grouped(rows, alike)))
-    got = collections.Counter(map(tuple, similar_texts.similar_texts(docs, words=size, percent=percent).collect()))
-    assert got == want
+    want = [(i, len(s), c) for (i, s), c in zip(rows, grouped(rows, alike))]
+    got = similar_texts.similar_texts(docs, words=size, percent=percent).collect()
+    assert collections.Counter(map(tuple, got)) == collections.Counter(want)
+    links = [0] * len(rows)
+    for a, b in itertools.combinations(range(len(rows)), 2):
+        if alike(rows[a][1], rows[b][1]):
+            links[a], links[b] = links[a] + 1, links[b] + 1
+    got = similar_texts.similar_texts(docs, words=size, percent=percent, count_links=True).collect()
+    assert collections.Counter(map(tuple, got)) == collections.Counter((*row, n) for row, n in zip(want, links))
 
 
 def test_similar_texts_in_small_tiles(spark, data_dir, monkeypatch):
     docs = queries.read(spark, f"{data_dir}/sf0.001", "documents")
-    want = collections.Counter(map(tuple, similar_texts.similar_texts(docs).collect()))
+    rows = lambda counted: collections.Counter(map(tuple, similar_texts.similar_texts(docs, count_links=counted).collect()))
+    want = [rows(False), rows(True)]
     monkeypatch.setattr(similar_texts, "TILE_SHINGLES", 500)
-    assert collections.Counter(map(tuple, similar_texts.similar_texts(docs).collect())) == want
+    assert [rows(False), rows(True)] == want
 
 
 def test_empty_tables(spark, odd_docs):

@@ -385,7 +385,8 @@ def acquire_feed_files(
     """Plan, fetch and unpack new feed archives, then snapshot the landing inventory.
 
     Returns the download plan: the feed archive URLs in range that have not landed. The
-    numbers of new URLs and of landed feed files are written beside the snapshot.
+    numbers of new URLs and of landed feed files are written beside the snapshot, the outcome
+    of every download beside the plan.
     """
     landing = landing or new_run_folder(spark, "landing")
     make_folder(spark, landing)
@@ -397,11 +398,10 @@ def acquire_feed_files(
         plan = plan.where(stamp >= utc_day(start))
     if end is not None:
         plan = plan.where(stamp <= utc_time(dt.datetime(end.year, end.month, end.day) - acquire.SLOT))
-    plan_path = f"{new_run_folder(spark, 'plan')}/urls"
-    plan.write.parquet(plan_path)
-    plan = spark.read.parquet(plan_path)
-    fetched = acquire.fetch_archives(plan, landing, opener).where(F.col("status") == "ok")
-    acquire.expand_archives(fetched, landing).count()
+    run = new_run_folder(spark, "plan")
+    plan.write.parquet(f"{run}/urls")
+    plan = spark.read.parquet(f"{run}/urls")
+    acquire.land_feed_files(plan, landing, opener).write.parquet(f"{run}/outcomes")
     listing = known.unionByName(inventory.list_landing(spark, landing, FEED_GLOB))
     ingest.write_inventory(spark, listing, f"{landing}/_inventory")
     counts = [("new_urls", plan.count()), ("landed_files", inventory.feed_files(listing).count())]

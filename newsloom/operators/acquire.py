@@ -199,6 +199,16 @@ def fetch_archives(
     )
 
 
+def _unpack(storage, archive: str, target_storage, folder: str) -> Iterator[tuple[str, int]]:
+    """Unpack every file of an archive into a folder; yields their names and sizes."""
+    with storage.open_input_file(archive) as stored, zipfile.ZipFile(stored) as members:
+        for member in members.infolist():
+            if not member.is_dir():
+                name = member.filename.rsplit("/", 1)[-1]
+                with members.open(member) as content:
+                    yield name, _copy_whole(target_storage, content, f"{folder}/{name}")
+
+
 def _expand_partition(target: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         storage, folder = _storage(target)
@@ -207,14 +217,8 @@ def _expand_partition(target: str) -> Callable[[Iterator[pd.DataFrame]], Iterato
             for archive in batch["path"]:
                 try:
                     source, path = _storage(archive)
-                    with source.open_input_file(path) as stored, zipfile.ZipFile(stored) as members:
-                        for member in members.infolist():
-                            if member.is_dir():
-                                continue
-                            name = member.filename.rsplit("/", 1)[-1]
-                            with members.open(member) as content:
-                                size = _copy_whole(storage, content, f"{folder}/{name}")
-                            rows.append((archive, f"{target}/{name}", "ok", size))
+                    for name, size in _unpack(source, path, storage, folder):
+                        rows.append((archive, f"{target}/{name}", "ok", size))
                 except Exception as error:  # a broken archive is reported, never fatal
                     rows.append((archive, None, f"failed: {type(error).__name__}", 0))
             yield pd.DataFrame(rows, columns=["archive", "path", "status", "bytes"])
@@ -234,6 +238,52 @@ def expand_archives(archives: DataFrame, target: str) -> DataFrame:
     )
 
 
+def _land_partition(
+    target: str, opener: Opener | None, chunk: int
+) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from urllib.request import urlopen
+
+        fetch = opener or (lambda url: urlopen(url, timeout=60))
+        storage, folder = _storage(target)
+        for batch in batches:
+            rows = []
+            for url in batch["gkg_url"]:
+                archive = f"{folder}/{uuid.uuid4().hex}.zip.part"
+                try:
+                    with fetch(url) as source:
+                        _copy_whole(storage, source, archive, chunk)
+                    for name, size in _unpack(storage, archive, storage, folder):
+                        rows.append((url, f"{target}/{name}", "ok", size))
+                except Exception as error:  # a failed URL is reported, never fatal
+                    rows.append((url, None, f"failed: {type(error).__name__}", 0))
+                finally:
+                    if storage.get_file_info(archive).is_file:
+                        storage.delete_file(archive)
+            yield pd.DataFrame(rows, columns=["gkg_url", "path", "status", "bytes"])
+
+    return run
+
+
+def land_feed_files(
+    urls: DataFrame,
+    target: str,
+    opener: Opener | None = None,
+    tasks: int | None = None,
+    chunk: int = 1 << 20,
+) -> DataFrame:
+    """Download the archive of every ``gkg_url`` and leave only its unpacked files in ``target``.
+
+    The task that fetched an archive unpacks it and deletes it again, so archives never pile
+    up. One that cannot be fetched or read leaves no feed file and is fetched again by the
+    next plan. Returns one status row per unpacked file or failed URL.
+    """
+    n = tasks or urls.sparkSession.sparkContext.defaultParallelism
+    return urls.select("gkg_url").repartition(n, "gkg_url").mapInPandas(
+        _land_partition(target, opener, chunk), FETCH_SCHEMA
+    )
+
+
 # DuckDB SQL over ``feed_manifests`` and ``landed_files``: feed archives not yet landed.
 NEW_URLS_SQL = """
 WITH urls AS (

@@ -182,6 +182,7 @@ def test_refresh_loads_what_it_fetched(spark, data_dir, tmp_path):
     assert fetched and set(rows) == fetched | pending
     counts = dict(map(tuple, spark.read.parquet(roots["landing"] + "/_counts").collect()))
     assert counts["new_urls"] == len(wanted)
+    assert {n for n in os.listdir(roots["landing"]) if n[0] not in "._"} == fetched
     got = files_in(spark, roots["lake_root"])
     assert all(got[n] == 3 for n in fetched)
     assert jobs.refresh_lake(spark, folder, opener=publish, **roots).collect() == []

@@ -53,16 +53,23 @@ def rank_entities(network: DataFrame, precision: float = 1e-6) -> DataFrame:
     Chebyshev steps, which mix in the scores of the step before, then need about a quarter
     of the plain steps. Relative to a member's share of all weight, no step enlarges the
     largest error; what a step still changes therefore bounds the distance to the solution.
+    Every step moves all ties, so members have numbers in them, and names only join the result.
     """
     a, b = F.struct(F.col("kind_a").alias("kind"), F.col("name_a").alias("name")), F.struct(F.col("kind_b").alias("kind"), F.col("name_b").alias("name"))
-    one_way = network.select(a.alias("x"), b.alias("y"), "articles")
-    ties = cut_lineage(one_way.union(one_way.select("y", "x", "articles")))
-    members = ties.groupBy("x").agg(F.count("*").alias("ties"), F.sum("articles").alias("weight"))
+    pairs = cut_lineage(network.select(a.alias("a"), b.alias("b"), "articles"))
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("entity"), "articles")
+    members = cut_lineage(
+        ends.groupBy("entity").agg(F.count("*").alias("ties"), F.sum("articles").alias("weight")).withColumn("x", F.monotonically_increasing_id())
+    )
     count, total = members.agg(F.count("*"), F.sum("weight")).first()
     if not count:
-        return members.select("x.kind", "x.name", "ties", F.lit(0.0).alias("score"))
+        return members.select("entity.kind", "entity.name", "ties", F.lit(0.0).alias("score"))
+    number = lambda end, own: members.select(F.col("entity").alias(end), F.col("x").alias(own))
+    one_way = pairs.join(number("a", "x"), "a").join(number("b", "y"), "b")
+    ways = F.array(F.struct("x", "y", "articles"), F.struct(F.col("y").alias("x"), F.col("x").alias("y"), "articles"))
+    ties = cut_lineage(one_way.select(F.inline(ways)))
     part = F.col("weight") / total
-    scores = cut_lineage(members.select("x", "ties", "weight", part.alias("score"), part.alias("before")))
+    scores = cut_lineage(members.select("x", "weight", part.alias("score"), part.alias("before")))
     base, mix = (1 - DAMPING) / count, 1.0
     while True:
         given = scores.select(F.col("x").alias("y"), (F.col("score") / F.col("weight")).alias("given"))
@@ -73,7 +80,8 @@ def rank_entities(network: DataFrame, precision: float = 1e-6) -> DataFrame:
             F.max(F.col("weight") / F.greatest("score", F.lit(base))),
         ).first()
         if change * scale / (1 - DAMPING) < precision / 2:
-            return step.select("x.kind", "x.name", "ties", F.col("next").alias("score")).orderBy(F.desc("score"))
+            ranked = members.join(step.select("x", F.col("next").alias("score")), "x")
+            return ranked.select("entity.kind", "entity.name", "ties", "score").orderBy(F.desc("score"))
         mixed = mix * (F.col("next") - F.col("before")) + F.col("before")
-        scores = step.select("x", "ties", "weight", mixed.alias("score"), F.col("score").alias("before"))
+        scores = step.select("x", "weight", mixed.alias("score"), F.col("score").alias("before"))
         mix = 1 / (1 - DAMPING**2 / 2) if mix == 1.0 else 1 / (1 - DAMPING**2 * mix / 4)

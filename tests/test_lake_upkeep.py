@@ -141,3 +141,33 @@ def test_merged_files_hold_the_same_rows(spark, data_dir, tmp_path, monkeypatch)
     assert {(r["files_before"], r["files_after"], r["rows"], r["largest_file"]) for r in report} == {(7, 1, 49, 49)}
     assert held() == before and counts_of(ledger_store.read_ledger(spark, lake_source.ledger_of(root))) == ledger
     assert upkeep.unused_data(spark, root).count() == 9  # seven loads, the merge that died, an old ledger
+
+
+def test_merging_moves_articles_once_and_fills_files(spark, tmp_path, monkeypatch):
+    # seven loads of two files each, made up for the test; three loads lost the rows of one file
+    root, plans = str(tmp_path / "lake"), []
+    for k in range(7):
+        lines = spark.range(10).selectExpr(f"concat('2024030100{k}', if(id % 2 = 0, '0', '5'), '00.gkg.csv') file_name", "concat('line ', id) value")
+        lake.write_lake(lines, root)
+    lost = F.col("file_name").isin([f"2024030100{k}000.gkg.csv" for k in range(3)])
+    stored = ledger_store.stored_ledger(spark, lake_source.ledger_of(root))
+    ledger_store.write_ledger_version(stored.withColumn("current", ~lost), lake_source.ledger_of(root))
+    held = lambda: counts_of(lake_source.scan_lake(spark, root).select("source_file", "V2DocId", "day"))
+    before, write = held(), lake.write_rows
+
+    def watched(rows, *where):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(rows, *where)
+
+    monkeypatch.setattr(lake, "write_rows", watched)
+    monkeypatch.setattr(lake, "DAILY_FILE_ROWS", 10)
+    report = upkeep.compact_lake(spark, root).collect()
+    assert [(r["files_before"], r["files_after"], r["rows"], r["largest_file"]) for r in report] == [(7, 6, 55, 10)]
+    assert held() == before and sum(before.values()) == 55
+
+    for k in range(7):  # another day, made up for the test, which lost nothing
+        lake.write_lake(spark.range(10).selectExpr(f"'2024030200{k}000.gkg.csv' file_name", "concat('line ', id) value"), root)
+    before = held()
+    plans.clear()
+    upkeep.compact_lake(spark, root)
+    assert held() == before and [plan.count("Exchange hashpartitioning") for plan in plans] == [1]

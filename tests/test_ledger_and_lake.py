@@ -200,6 +200,16 @@ def test_stream_loads_files_with_old_times(spark, tmp_path):
         assert {r["source_file"] for r in rows} == set(names[: i + 1])
 
 
+def test_stream_loads_many_small_files_in_one_batch(spark, tmp_path):
+    landing, names = tmp_path / "raw", [f"202403{d:02d}{h:02d}0000.gkg.csv" for d in range(1, 6) for h in range(21)]
+    landing.mkdir()
+    for name in names:
+        (landing / name).write_text("made up for the test\n")
+    rows = stream_ingest.ingest_stream(spark, f"file://{landing}", f"file://{tmp_path}/lake", f"file://{tmp_path}/checkpoint").collect()
+    assert {r["source_file"]: r["rows"] for r in rows} == dict.fromkeys(names, 1)
+    assert [n for n in os.listdir(tmp_path / "checkpoint" / "commits") if n.isdigit()] == ["0"]
+
+
 def test_write_and_read_lake_round_trip(spark, data_dir, tmp_path):
     folder = os.path.join(data_dir, "sf0.01")
     root = str(tmp_path / "lake")

@@ -210,6 +210,20 @@ def test_stream_loads_many_small_files_in_one_batch(spark, tmp_path):
     assert [n for n in os.listdir(tmp_path / "checkpoint" / "commits") if n.isdigit()] == ["0"]
 
 
+def test_stream_lake_has_one_file_for_each_small_day(spark, tmp_path):
+    landing, names = tmp_path / "raw", [f"202403{d:02d}{h:02d}0000{kind}" for d in range(1, 4) for h in range(20) for kind in (".gkg.csv", ".translation.gkg.csv")]
+    landing.mkdir()
+    for name in names:
+        (landing / name).write_text("made up for the test\n")
+    usual = spark.conf.get(stream_ingest.LISTING_TASKS)
+    rows = stream_ingest.ingest_stream(spark, f"file://{landing}", f"file://{tmp_path}/lake", f"file://{tmp_path}/checkpoint").collect()
+    assert {r["source_file"]: r["rows"] for r in rows} == dict.fromkeys(names, 1)
+    assert spark.conf.get(stream_ingest.LISTING_TASKS) == usual
+    assert collections.Counter(str(p.parent) for p in (tmp_path / "lake").glob("stream=*/day=*/*.parquet")) == {
+        f"{tmp_path}/lake/stream={stream}/day=2024-03-0{d}": 1 for stream in ("eng", "translingual") for d in range(1, 4)
+    }
+
+
 def test_write_and_read_lake_round_trip(spark, data_dir, tmp_path):
     folder = os.path.join(data_dir, "sf0.01")
     root = str(tmp_path / "lake")
